@@ -26,7 +26,7 @@ _STRIP_PATTERN = rf"(?U)^{_WS_CLASS}+|{_WS_CLASS}+$"
 _TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?$"
 
 # Optional sign, digits with an optional fraction, optional exponent.
-_NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -82,7 +82,7 @@ def parse_decimal(c: Column | str, precision: int, scale: int, label: str = "col
     error rather than becoming 0.
     """
     s = strip_ws(c)
-    numeric = s.rlike(_NUMBER_PATTERN)
+    numeric = s.rlike(NUMBER_PATTERN)
     return F.when(s.isNull() | ~numeric, F.lit(0).cast(DecimalType(precision, scale))).otherwise(
         _checked_decimal(s, precision, scale, label)
     )
@@ -93,7 +93,7 @@ def parse_decimal_or_null(
 ) -> Column:
     """Like ``parse_decimal`` but missing or bad text stays null (SQL cast semantics)."""
     s = strip_ws(c)
-    return F.when(s.rlike(_NUMBER_PATTERN), _checked_decimal(s, precision, scale, label))
+    return F.when(s.rlike(NUMBER_PATTERN), _checked_decimal(s, precision, scale, label))
 
 
 def normalize_label(c: Column | str, default: str, case: str | None = "lower") -> Column:

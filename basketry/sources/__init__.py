@@ -11,6 +11,13 @@ from basketry.sources.raw import (
     raw_row_counts,
     read_raw_table,
 )
+from basketry.sources.sinks import (
+    export_json_records,
+    read_json_records,
+    read_table,
+    write_json_records,
+    write_table,
+)
 
 __all__ = [
     "DEFAULT_TABLE_NAMES",
@@ -22,4 +29,9 @@ __all__ = [
     "load_raw_tables",
     "raw_row_counts",
     "read_raw_table",
+    "export_json_records",
+    "read_json_records",
+    "read_table",
+    "write_json_records",
+    "write_table",
 ]

@@ -147,12 +147,14 @@ def load_raw_tables(
 
 
 def raw_row_counts(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """``(table_name, row_count)`` for every raw table, repeats included, in one job."""
+    """``(table_name, row_count)`` for every raw table, repeats included; empty tables count 0."""
     parts = [
-        df.select(F.lit(DEFAULT_TABLE_NAMES.get(name, name)).alias("table_name"))
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(DEFAULT_TABLE_NAMES.get(name, name)).alias("table_name"), "row_count"
+        )
         for name, df in raw.items()
     ]
     unioned = parts[0]
     for p in parts[1:]:
         unioned = unioned.unionByName(p)
-    return unioned.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+    return unioned

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -17,10 +17,15 @@ MISSING_TOKENS: tuple[str, ...] = (
     "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A",
 )
 
-# Unicode whitespace as Python's str.strip() removes it: White_Space plus the
-# ASCII information separators U+001C..U+001F.
-_WS_CLASS = r"[\s\x{1C}-\x{1F}]"
-_STRIP_PATTERN = rf"(?U)^{_WS_CLASS}+|{_WS_CLASS}+$"
+# Unicode whitespace as Python's str.strip() removes it: the White_Space
+# characters (tab to carriage return, space, U+0085, U+00A0, U+1680,
+# U+2000..U+200A, U+2028, U+2029, U+202F, U+205F, U+3000) plus the ASCII
+# information separators U+001C..U+001F.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # YYYY-MM-DD, optionally followed by a space or 'T' and HH:MM:SS with an optional fraction.
 _TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?$"
@@ -43,23 +48,39 @@ def blank_missing(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Co
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode whitespace; inner whitespace stays."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    """Remove leading and trailing Unicode whitespace; inner whitespace stays.
+
+    A character-set trim rather than a regular expression: it is several times
+    cheaper per cell and is evaluated on every text cell of every export.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
-def parse_timestamp(c: Column | str) -> Column:
+def parse_timestamp(c: Column | str, stripped: bool = False) -> Column:
     """Parse ISO day or day-and-time text into ``timestamp_ntz``; anything else is null.
 
     Impossible calendar values (``2024-02-30``, ``25:00:00``) give null, other
     layouts (``31/12/2023``) give null, and the session time zone plays no part.
+    ``stripped=True`` skips the whitespace strip for text already stripped.
     """
-    s = strip_ws(c)
+    s = _col(c) if stripped else strip_ws(c)
     return F.when(s.rlike(_TIMESTAMP_PATTERN), s.try_cast("timestamp_ntz"))
 
 
-def parse_date(c: Column | str) -> Column:
+def parse_date(c: Column | str, stripped: bool = False) -> Column:
     """``parse_timestamp`` cut to the day."""
-    return F.to_date(parse_timestamp(c))
+    return F.to_date(parse_timestamp(c, stripped))
+
+
+def stripped_texts(df, columns) -> DataFrame:
+    """Replace text ``columns`` by their stripped values in one projection.
+
+    Parsing refers to each stripped value several times (pattern test, cast,
+    overflow check); stripping once in its own projection keeps the optimizer
+    from repeating the trim inside every branch.
+    """
+    wanted = set(columns)
+    return df.select(*[strip_ws(c).alias(c) if c in wanted else F.col(c) for c in df.columns])
 
 
 def _checked_decimal(s: Column, precision: int, scale: int, label: str) -> Column:
@@ -75,13 +96,15 @@ def _checked_decimal(s: Column, precision: int, scale: int, label: str) -> Colum
     )
 
 
-def parse_decimal(c: Column | str, precision: int, scale: int, label: str = "column") -> Column:
+def parse_decimal(
+    c: Column | str, precision: int, scale: int, label: str = "column", stripped: bool = False
+) -> Column:
     """Parse number text, rounding half up to ``scale``; missing or bad text gives 0.
 
     A finite number that does not fit ``decimal(precision, scale)`` raises an
-    error rather than becoming 0.
+    error rather than becoming 0. ``stripped=True`` skips the whitespace strip.
     """
-    s = strip_ws(c)
+    s = _col(c) if stripped else strip_ws(c)
     numeric = s.rlike(NUMBER_PATTERN)
     return F.when(s.isNull() | ~numeric, F.lit(0).cast(DecimalType(precision, scale))).otherwise(
         _checked_decimal(s, precision, scale, label)
@@ -89,10 +112,10 @@ def parse_decimal(c: Column | str, precision: int, scale: int, label: str = "col
 
 
 def parse_decimal_or_null(
-    c: Column | str, precision: int, scale: int, label: str = "column"
+    c: Column | str, precision: int, scale: int, label: str = "column", stripped: bool = False
 ) -> Column:
     """Like ``parse_decimal`` but missing or bad text stays null (SQL cast semantics)."""
-    s = strip_ws(c)
+    s = _col(c) if stripped else strip_ws(c)
     return F.when(s.rlike(NUMBER_PATTERN), _checked_decimal(s, precision, scale, label))
 
 

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.parsing import normalize_label, parse_decimal, parse_timestamp, strip_ws
+from basketry.functions.parsing import normalize_label, parse_decimal, parse_timestamp, strip_ws, stripped_texts
 from basketry.operators.dedupe import keep_first
 from basketry.sources.raw import SEQ
 
@@ -35,7 +35,7 @@ CANCELLED = "cancelled"
 
 
 def _money(c: str, label: str) -> Column:
-    return parse_decimal(c, *MONEY, label=label)
+    return parse_decimal(c, *MONEY, label=label, stripped=True)
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
@@ -44,10 +44,10 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     Ids are deduplicated before they are stripped, so two raw ids that differ only
     in padding both survive and then share one id.
     """
-    first = keep_first(raw, ["customer_id"])
+    first = stripped_texts(keep_first(raw, ["customer_id"]), ["signup_date"])
     return first.select(
         strip_ws("customer_id").alias("customer_id"),
-        parse_timestamp("signup_date").alias("signup_date"),
+        parse_timestamp("signup_date", stripped=True).alias("signup_date"),
         normalize_label("acquisition_channel", DEFAULT_CHANNEL, "lower").alias("acquisition_channel"),
         normalize_label("country", DEFAULT_COUNTRY, "upper").alias("country"),
         F.col(SEQ),
@@ -56,7 +56,7 @@ def clean_customers(raw: DataFrame) -> DataFrame:
 
 def clean_products(raw: DataFrame) -> DataFrame:
     """First row per product id; normalised category and brand, numeric unit cost."""
-    first = keep_first(raw, ["product_id"])
+    first = stripped_texts(keep_first(raw, ["product_id"]), ["unit_cost"])
     return first.select(
         "product_id",
         "sku",
@@ -70,21 +70,22 @@ def clean_products(raw: DataFrame) -> DataFrame:
 
 def parse_order_columns(df: DataFrame) -> DataFrame:
     """Typed order columns without dedupe or filtering (used by cleaning and quality checks)."""
+    df = stripped_texts(df, ["order_date", "quantity", "unit_price", "discount_pct"])
     return df.select(
         F.col("order_id").cast("bigint").alias("order_id"),
         "customer_id",
         "product_id",
-        parse_timestamp("order_date").alias("order_date"),
-        parse_decimal("quantity", *QUANTITY, label="orders.quantity").alias("quantity"),
+        parse_timestamp("order_date", stripped=True).alias("order_date"),
+        parse_decimal("quantity", *QUANTITY, label="orders.quantity", stripped=True).alias("quantity"),
         _money("unit_price", "orders.unit_price").alias("unit_price"),
-        parse_decimal("discount_pct", *DISCOUNT, label="orders.discount_pct").alias("discount_pct"),
+        parse_decimal("discount_pct", *DISCOUNT, label="orders.discount_pct", stripped=True).alias("discount_pct"),
         "shipping_country",
         normalize_label("status", DEFAULT_ORDER_STATUS, "lower").alias("status"),
         F.col(SEQ),
     )
 
 
-def valid_order(df: DataFrame | None = None) -> Column:
+def valid_order() -> Column:
     """The row filter of order cleaning: positive quantity and unit price."""
     return (F.col("quantity") > 0) & (F.col("unit_price") > 0)
 
@@ -100,11 +101,11 @@ def clean_orders(raw: DataFrame) -> DataFrame:
 
 def clean_payments(raw: DataFrame) -> DataFrame:
     """First row per payment id; normalised status and currency, parsed date and amount."""
-    first = keep_first(raw, ["payment_id"])
+    first = stripped_texts(keep_first(raw, ["payment_id"]), ["payment_date", "amount"])
     return first.select(
         F.col("payment_id").cast("bigint").alias("payment_id"),
         F.col("order_id").cast("bigint").alias("order_id"),
-        parse_timestamp("payment_date").alias("payment_date"),
+        parse_timestamp("payment_date", stripped=True).alias("payment_date"),
         _money("amount", "payments.amount").alias("amount"),
         normalize_label("currency", DEFAULT_CURRENCY, "upper").alias("currency"),
         "payment_method",
@@ -115,11 +116,11 @@ def clean_payments(raw: DataFrame) -> DataFrame:
 
 def clean_refunds(raw: DataFrame) -> DataFrame:
     """First row per refund id; parsed date and amount. Negative and oversized amounts stay."""
-    first = keep_first(raw, ["refund_id"])
+    first = stripped_texts(keep_first(raw, ["refund_id"]), ["refund_date", "amount"])
     return first.select(
         F.col("refund_id").cast("bigint").alias("refund_id"),
         F.col("order_id").cast("bigint").alias("order_id"),
-        parse_timestamp("refund_date").alias("refund_date"),
+        parse_timestamp("refund_date", stripped=True).alias("refund_date"),
         _money("amount", "refunds.amount").alias("amount"),
         "reason",
         F.col(SEQ),
@@ -128,8 +129,8 @@ def clean_refunds(raw: DataFrame) -> DataFrame:
 
 def clean_marketing_spend(raw: DataFrame) -> DataFrame:
     """Every booking, repeats included; normalised channel, parsed date and amount."""
-    return raw.select(
-        parse_timestamp("spend_date").alias("spend_date"),
+    return stripped_texts(raw, ["spend_date", "spend"]).select(
+        parse_timestamp("spend_date", stripped=True).alias("spend_date"),
         normalize_label("channel", DEFAULT_CHANNEL, "lower").alias("channel"),
         "campaign",
         _money("spend", "marketing_spend.spend").alias("spend"),

@@ -67,7 +67,8 @@ def exact_rank(
     n = keyed.count() if total is None else total
     buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
     if buckets == 1:
-        bucketed = keyed.withColumn("_bucket", F.lit(0))
+        # Small enough for one task: a single ordered partition, no extra jobs.
+        return keyed.withColumn(name, F.row_number().over(Window.orderBy("_key")).cast("bigint")).drop("_key")
     else:
         fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / max(1, n))
         sample = [r[0] for r in keyed.select("_key").sample(fraction=fraction, seed=seed).collect()]
@@ -106,6 +107,11 @@ def quantile_bin(rank: Column | str, n: Column | int, bins: int = 5) -> Column:
     return F.when(total == 1, F.lit((bins + 1) // 2)).otherwise(score).cast("int")
 
 
+def fits_one_task(n: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> bool:
+    """Whether ``n`` rows are few enough to rank in a single task."""
+    return n <= rows_per_bucket
+
+
 def quantile_score(
     df: DataFrame,
     value: str,

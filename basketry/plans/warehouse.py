@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import analytics, cleaning, facts, insights, marts, publish, rfm
@@ -33,6 +34,9 @@ MART_RESULTS = (
     "product_profitability", "marketing_roi", "rfm_segments",
 )
 
+# Tables read by several marts of one run.
+SHARED_TABLES = ("clean_customers", "fact_order_lines", "customer_ltv")
+
 ANALYTIC_RESULTS = (
     "kpi_summary", "monthly_growth", "revenue_forecast", "business_findings", "recommendations",
 )
@@ -55,21 +59,42 @@ class Warehouse:
         self.reference_date = reference_date
         self.forecast_periods = forecast_periods
         self._tables: dict[str, DataFrame] = {}
+        self._uses: dict[str, int] = {}
+        self._persisted: set[str] = set()
 
     # ---- storage -----------------------------------------------------------------
 
     def materialize(self, name: str, path: str) -> DataFrame:
         """Write table ``name`` to ``path`` and use the written copy from now on."""
-        write_table(self.table(name), path)
+        built = self.table(name)
+        write_table(built, path)
+        if name in self._persisted:
+            built.unpersist()
+            self._persisted.discard(name)
         self._tables[name] = read_table(self.spark, path)
         return self._tables[name]
 
     def table(self, name: str) -> DataFrame:
-        """Any table of the run by result name, internal columns included."""
+        """Any table of the run by result name, internal columns included.
+
+        A shared table (the fact and customer values) asked for by a second
+        consumer is persisted, so one job that builds several marts scans and
+        joins the raw orders once instead of once per mart.
+        """
         if name not in self._tables:
             self._tables[name] = getattr(self, name)
+        self._uses[name] = self._uses.get(name, 0) + 1
+        if name in SHARED_TABLES and self._uses[name] == 2 and name not in self._persisted:
+            self._tables[name].persist(StorageLevel.MEMORY_AND_DISK)
+            self._persisted.add(name)
         return self._tables[name]
 
+    def release(self) -> None:
+        """Drop the cached copies of shared tables."""
+        for name in list(self._persisted):
+            self._tables[name].unpersist()
+        self._persisted.clear()
+
     def result(self, name: str) -> DataFrame:
         """A table as published: internal columns dropped."""
         return publish(self.table(name))

@@ -264,6 +264,40 @@ def quarantine_rejected_orders_job(spark: SparkSession, raw_dir: str) -> DataFra
     )
 
 
+# ---- learned models -----------------------------------------------------------------
+
+
+def customer_kmeans_segments_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Five k-means clusters of standardised log RFM values, with each row's centroid distance."""
+    from basketry.models.kmeans import customer_kmeans_segments
+
+    return customer_kmeans_segments(Warehouse(spark, raw_dir).table("rfm_segments"))
+
+
+def churn_propensity_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Score the chance of no order in the next 90 days; write and return the scored customers."""
+    from basketry.models.churn import churn_propensity
+
+    wh = Warehouse(spark, raw_dir)
+    scored = churn_propensity(wh.table("fact_order_lines"), wh.table("clean_customers"))
+    return _written(spark, scored, "churn_propensity")
+
+
+def predicted_ltv_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Historical lifetime value plus the revenue predicted over the next year."""
+    from basketry.models.lifetime_value import predicted_ltv
+
+    wh = Warehouse(spark, raw_dir)
+    return predicted_ltv(wh.table("fact_order_lines"), wh.table("customer_ltv"))
+
+
+def learned_revenue_forecast_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily revenue forecast from a trend and seasonality regression."""
+    from basketry.models.forecast import learned_revenue_forecast
+
+    return learned_revenue_forecast(Warehouse(spark, raw_dir).table("daily_revenue"))
+
+
 # ---- SQL models ---------------------------------------------------------------------
 
 

@@ -298,6 +298,42 @@ def learned_revenue_forecast_job(spark: SparkSession, raw_dir: str) -> DataFrame
     return learned_revenue_forecast(Warehouse(spark, raw_dir).table("daily_revenue"))
 
 
+# ---- streaming and incremental ------------------------------------------------------
+
+
+def _streaming_job(name: str, doc: str):
+    def job(spark: SparkSession, raw_dir: str) -> DataFrame:
+        from basketry.streaming import pipeline
+
+        return getattr(pipeline, name)(spark, raw_dir, output_root(spark, name))
+
+    job.__name__ = f"{name}_job"
+    job.__doc__ = doc
+    return job
+
+
+stream_clean_orders_job = _streaming_job(
+    "stream_clean_orders", "Clean orders kept current from the order stream; the final clean table.")
+stream_daily_revenue_job = _streaming_job(
+    "stream_daily_revenue", "Daily revenue kept current from order and refund streams; the final table.")
+stream_customer_ltv_job = _streaming_job(
+    "stream_customer_ltv", "Customer lifetime value kept current from customer, order and refund streams.")
+stream_hourly_orders_job = _streaming_job(
+    "stream_hourly_orders", "Orders, buyers and gross revenue per order hour, late rows included.")
+stream_payment_reconciliation_job = _streaming_job(
+    "stream_payment_reconciliation", "Payment reconciliation kept current from order and payment streams.")
+late_refund_merge_job = _streaming_job(
+    "late_refund_merge", "Refunds arriving in batches merged into the fact; refund total and net revenue per order.")
+
+
+def incremental_batch_refresh_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Read the raw files not processed before, merge them, rewrite all results; the manifest."""
+    from basketry.streaming.incremental import incremental_batch_refresh
+
+    root = output_root(spark, "incremental_batch_refresh")
+    return incremental_batch_refresh(spark, raw_dir, f"{root}/state", f"{root}/results")
+
+
 # ---- SQL models ---------------------------------------------------------------------
 
 

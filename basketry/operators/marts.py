@@ -14,7 +14,6 @@ from pyspark.sql.types import DecimalType
 
 from basketry.functions.calendar import month_index, month_label
 from basketry.operators.facts import REFUND_AMOUNT, REVENUE
-from basketry.sources.raw import SEQ
 
 UNITS = DecimalType(38, 3)
 SPEND = DecimalType(38, 4)
@@ -84,14 +83,16 @@ def customer_ltv(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Per clean customer row: historical revenue, profit, orders, dates, refunds, ltv, margin.
 
     Orders of ids missing from the customer table drop out; customers without
-    orders get zeros and null dates. ``ltv`` is historical revenue. The
-    customer's ``_seq`` is kept so rankings can break ties by customer row order.
+    orders get zeros and null dates. ``ltv`` is historical revenue. Internal
+    customer columns such as ``_seq`` are kept, so rankings can break ties by
+    customer row order.
     """
     totals = customer_order_totals(fact)
     joined = customers.join(totals, "customer_id", "left")
     revenue = F.coalesce(F.col("revenue"), F.lit(0)).cast(REVENUE)
     profit = F.coalesce(F.col("gross_profit"), F.lit(0)).cast(REVENUE)
-    order_position = [F.col(SEQ)] if SEQ in customers.columns else []
+    # Internal customer columns (the input position ``_seq`` and the like) pass through.
+    order_position = [F.col(c) for c in customers.columns if c.startswith("_")]
     return joined.select(
         "customer_id", "signup_date", "acquisition_channel", "country",
         revenue.alias("revenue"),

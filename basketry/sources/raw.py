@@ -62,15 +62,18 @@ class RawSource:
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
 
     def path(self, table: str) -> str:
+        """Path (a glob) of a table: ``<name>.<fmt>`` as one file or folder, or ``<name>/``.
+
+        The folder form is where exports land as many files over time.
+        """
         names = dict(DEFAULT_TABLE_NAMES)
         names.update(self.table_names or {})
         stored = names[table]
         base = self.raw_dir.rstrip("/")
-        if self.fmt == "parquet" and not stored.endswith(".parquet"):
-            return f"{base}/{stored}.parquet"
-        if self.fmt == "csv" and not stored.endswith(".csv"):
-            return f"{base}/{stored}.csv"
-        return f"{base}/{stored}"
+        suffix = f".{self.fmt}" if self.fmt in ("parquet", "csv", "json", "orc") else ""
+        if suffix and stored.endswith(suffix):
+            return f"{base}/{stored}"
+        return f"{base}/{stored}{{,{suffix}}}" if suffix else f"{base}/{stored}"
 
 
 def _position_columns(fmt: str):

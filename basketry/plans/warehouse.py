@@ -17,7 +17,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import analytics, cleaning, facts, insights, marts, publish, rfm
-from basketry.sources.raw import MISSING_TOKENS, RawSource, read_raw_table
+from basketry.session import tune_for_input
+from basketry.sources.raw import MISSING_TOKENS, TABLES, RawSource, read_raw_table
 from basketry.sources.sinks import read_table, write_table
 
 CLEAN_RESULTS = {
@@ -53,9 +54,13 @@ class Warehouse:
         missing_tokens: tuple[str, ...] = MISSING_TOKENS,
         reference_date: dt.datetime | None = None,
         forecast_periods: int = 14,
+        tune: bool = True,
     ) -> None:
         self.spark = spark
         self.source = RawSource(raw_dir, fmt, None, tuple(missing_tokens))
+        if tune:
+            # Size shuffles from the raw input (only ever raises the setting).
+            tune_for_input(spark, [self.source.path(t) for t in TABLES])
         self.reference_date = reference_date
         self.forecast_periods = forecast_periods
         self._tables: dict[str, DataFrame] = {}

@@ -127,9 +127,10 @@ def top_products_by_month(fact: DataFrame, top: int = 10) -> DataFrame:
     """
     per_product = (
         fact.filter(F.col("product_id").isNotNull() & (F.col("order_month") != F.lit("NaT")))
-        .groupBy("order_month", "product_id")
+        # The name is determined by the product id; as a grouping key it keeps
+        # the aggregate hash-based.
+        .groupBy("order_month", "product_id", "name")
         .agg(
-            F.max("name").alias("name"),
             F.sum("net_revenue").cast(REVENUE).alias("revenue"),
             F.sum("quantity").cast(UNITS).alias("units_sold"),
         )

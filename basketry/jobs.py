@@ -245,6 +245,23 @@ def cohort_revenue_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.cohort_revenue(wh.table("fact_order_lines"), wh.table("clean_customers"))
 
 
+def refund_latency_by_reason_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per refund reason: refunds, median and p90 days from order to refund, refunds before the order."""
+    wh = Warehouse(spark, raw_dir)
+    return reports.refund_latency_by_reason(wh.table("clean_refunds"), wh.table("fact_order_lines"))
+
+
+def customer_ltv_by_country_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per customer country: customers, buyers, repeat buyers, lifetime value and repeat rate."""
+    return reports.customer_ltv_by_country(Warehouse(spark, raw_dir).table("customer_ltv"))
+
+
+def channel_cohort_retention_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Signup-month and channel cohorts: active customers per calendar-month period and retention."""
+    wh = Warehouse(spark, raw_dir)
+    return reports.channel_cohort_retention(wh.table("fact_order_lines"), wh.table("clean_customers"))
+
+
 # ---- data quality -------------------------------------------------------------------
 
 

@@ -162,6 +162,11 @@ _CTES: dict[str, str] = {
         SELECT DISTINCT customer_id, year(signup_date) * 12 + month(signup_date) AS cohort_index,
                strftime(signup_date, '%Y-%m') AS cohort_month
         FROM c_customers WHERE signup_date IS NOT NULL""",
+    "channel_cohorts": """
+        SELECT DISTINCT customer_id, acquisition_channel AS channel,
+               year(signup_date) * 12 + month(signup_date) AS cohort_index,
+               strftime(signup_date, '%Y-%m') AS cohort_month
+        FROM c_customers WHERE signup_date IS NOT NULL""",
     "cohort_sizes": """
         SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM cohorts GROUP BY 1""",
     "cohort_activity": """
@@ -242,6 +247,7 @@ _DEPENDS: dict[str, tuple[str, ...]] = {
     "ltv": ("c_customers", "ltv_totals"),
     "cohorts": ("c_customers",),
     "cohort_sizes": ("cohorts",),
+    "channel_cohorts": ("c_customers",),
     "cohort_activity": ("fact", "cohorts"),
     "cohort_mart": ("cohort_activity", "cohort_sizes"),
     "product_mart": ("fact",),
@@ -554,6 +560,26 @@ REFERENCE_SQL: dict[str, str] = {
                   WHERE f.order_date IS NOT NULL
                     AND year(f.order_date) * 12 + month(f.order_date) - c.cohort_index >= 0
                   GROUP BY 1, 2)""", "fact", "cohorts", "cohort_sizes"),
+    "customer_ltv_by_country": _statement(
+        f"""SELECT country, count(*) AS customers, count(*) FILTER (WHERE orders > 0) AS buyers,
+                   count(*) FILTER (WHERE orders > 1) AS repeat_buyers, CAST(sum(ltv) AS DECIMAL(38,11)) AS total_ltv,
+                   {_ratio('sum(ltv)', 'count(*)')} AS average_ltv,
+                   {_ratio('count(*) FILTER (WHERE orders > 1)', 'count(*) FILTER (WHERE orders > 0)')} AS repeat_purchase_rate
+            FROM ltv GROUP BY country""", "ltv"),
+    "channel_cohort_retention": _statement(
+        f"""SELECT c.cohort_month, c.channel, c.period_number, c.active_customers, s.cohort_size,
+                   {_ratio('c.active_customers', 's.cohort_size')} AS retention_rate
+            FROM (SELECT cc.cohort_month, cc.channel,
+                         CAST(year(f.order_date) * 12 + month(f.order_date) - cc.cohort_index AS INTEGER) AS period_number,
+                         count(DISTINCT f.customer_id) AS active_customers
+                  FROM fact f JOIN channel_cohorts cc ON f.customer_id = cc.customer_id
+                  WHERE f.order_date IS NOT NULL
+                    AND year(f.order_date) * 12 + month(f.order_date) - cc.cohort_index >= 0
+                  GROUP BY 1, 2, 3) c
+            JOIN (SELECT cohort_month, channel, count(DISTINCT customer_id) AS cohort_size
+                  FROM channel_cohorts GROUP BY 1, 2) s
+              ON c.cohort_month = s.cohort_month AND c.channel = s.channel""",
+        "fact", "channel_cohorts"),
     "data_quality_report": _statement(_data_quality(), "r_orders", "r_customers", "r_products", "r_payments",
                                       "r_refunds", "c_customers", "c_products"),
     "quarantine_rejected_orders": _statement(

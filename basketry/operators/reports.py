@@ -307,4 +307,76 @@ __all__ = [
     "repeat_purchase_intervals",
     "top_products_by_month",
     "weekly_revenue",
+    "refund_latency_by_reason",
+    "customer_ltv_by_country",
+    "channel_cohort_retention",
 ]
+
+
+LATENCY_ACCURACY = 10_000
+
+
+def refund_latency_by_reason(refunds: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per stated reason: refunds reaching revenue, and the days from order to refund.
+
+    ``median_days`` and ``p90_days`` are approximate quantiles (rank error at most
+    1 / 10,000 of the reason's dated refunds); ``refunds_before_order`` counts
+    refunds dated before their order, a data problem worth chasing.
+    """
+    dated = refunds.join(fact.select("order_id", "order_date"), "order_id").select(
+        "reason", "order_id", elapsed_days("order_date", "refund_date").alias("_days")
+    )
+    q = F.percentile_approx("_days", [0.5, 0.9], LATENCY_ACCURACY)
+    return dated.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("refunds"),
+        F.count("_days").alias("dated_refunds"),
+        q[0].alias("median_days"),
+        q[1].alias("p90_days"),
+        F.count_if(F.col("_days") < 0).alias("refunds_before_order"),
+    )
+
+
+def customer_ltv_by_country(ltv: DataFrame) -> DataFrame:
+    """Per customer country: customers, buyers, repeat buyers, total and mean lifetime value, repeat rate."""
+    agg = ltv.groupBy("country").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("orders") > 0).alias("buyers"),
+        F.count_if(F.col("orders") > 1).alias("repeat_buyers"),
+        F.sum("ltv").cast(REVENUE).alias("total_ltv"),
+    )
+    return agg.select(
+        "*",
+        ratio("total_ltv", "customers").alias("average_ltv"),
+        ratio("repeat_buyers", "buyers").alias("repeat_purchase_rate"),
+    )
+
+
+def channel_cohort_retention(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Cohort retention split by acquisition channel: signup month and channel by calendar-month period."""
+    cohorts = (
+        customers.filter(F.col("signup_date").isNotNull())
+        .select(
+            "customer_id",
+            F.col("acquisition_channel").alias("channel"),
+            month_index("signup_date").alias("cohort_index"),
+            month_label("signup_date", undated=None).alias("cohort_month"),
+        )
+        .distinct()
+    )
+    sizes = cohorts.groupBy("cohort_month", "channel").agg(F.count_distinct("customer_id").alias("cohort_size"))
+    active_months = (
+        fact.filter(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
+        .select("customer_id", month_index("order_date").alias("order_index"))
+        .distinct()
+    )
+    cells = (
+        active_months.join(cohorts, "customer_id")
+        .select("customer_id", "cohort_month", "channel", (F.col("order_index") - F.col("cohort_index")).cast("int").alias("period_number"))
+        .filter(F.col("period_number") >= 0)
+        .groupBy("cohort_month", "channel", "period_number")
+        .agg(F.count_distinct("customer_id").alias("active_customers"))
+    )
+    return cells.join(sizes, ["cohort_month", "channel"]).select(
+        "cohort_month", "channel", "period_number", "active_customers", "cohort_size",
+        ratio("active_customers", "cohort_size").alias("retention_rate"),
+    )

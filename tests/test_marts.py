@@ -164,3 +164,24 @@ def test_empty_orders_give_empty_forecast_and_findings_without_optional_rows(spa
     recs = rows(wh.result("recommendations"), "position")
     assert [r["area"] for r in recs] == ["Retention", "Marketing ROI", "Gross Margin", "Executive KPI"]
     assert recs[1]["value"] is None and recs[2]["value"] is None
+
+
+def test_refund_latency_by_reason(spark, raw_folder):
+    folder = raw_folder(
+        orders=[order(1, date="2025-01-01 00:00:00"), order(2, date="2025-01-10 12:00:00"), order(3, status="cancelled")],
+        customers=[customer("C1")], products=[PRODUCT],
+        refunds=[
+            (1, 1, "2025-01-03", "1", "damaged"), (2, 2, "2025-01-11", "1", "damaged"),
+            (3, 2, "2025-01-09 12:00:00", "1", "late_delivery"), (4, 3, "2025-01-20", "1", "damaged"),
+            (5, 1, None, "1", None),
+        ],
+    )
+    from basketry.operators import reports
+
+    wh = Warehouse(spark, folder)
+    got = {r["reason"]: r for r in reports.refund_latency_by_reason(wh.table("clean_refunds"), wh.table("fact_order_lines")).collect()}
+    assert set(got) == {"damaged", "late_delivery", None}
+    assert (got["damaged"]["refunds"], got["damaged"]["dated_refunds"]) == (2, 2)
+    assert got["damaged"]["median_days"] in (0.5, 2.0) and got["damaged"]["p90_days"] == 2.0
+    assert got["late_delivery"]["refunds_before_order"] == 1 and got["late_delivery"]["median_days"] == -1.0
+    assert got[None]["dated_refunds"] == 0 and got[None]["median_days"] is None

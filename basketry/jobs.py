@@ -20,7 +20,6 @@ from basketry.plans import batch, sql_models
 from basketry.plans.warehouse import Warehouse
 from basketry.session import output_root
 from basketry.sources.raw import RawSource, load_raw_tables, raw_row_counts, read_raw_table
-from basketry.sources.sinks import export_json_records as to_json_records
 from basketry.sources.sinks import read_table, write_json_records, write_table
 
 
@@ -402,4 +401,4 @@ def api_results_snapshot_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return batch.api_results_snapshot(spark, raw_dir, output_root(spark, "api_results_snapshot"))
 
 
-__all__ = [name for name in dir() if name.endswith("_job")] + ["to_json_records"]
+__all__ = [name for name in dir() if name.endswith("_job")]

@@ -105,3 +105,33 @@ def test_products_payments_refunds_and_spend(spark, raw_folder):
     assert ref == {1: Decimal("-3"), 2: Decimal("0")}
     spend = cleaning.clean_marketing_spend(raw["marketing_spend"]).collect()
     assert sorted(s["channel"] for s in spend) == ["paid_search", "paid_search", "unknown"]
+
+
+def test_csv_exports_keep_file_order_across_splits(spark, tmp_path):
+    import csv
+
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    header = ["customer_id", "signup_date", "acquisition_channel", "country"]
+    rows = [(f"C{i % 700}", f"2024-01-{1 + i % 28:02d}", "email", "DE") for i in range(4000)]
+    for name, cols, data in [
+        ("shop_customers", header, rows),
+        ("shop_orders", ["order_id", "customer_id", "product_id", "order_date", "quantity", "unit_price",
+                         "discount_pct", "shipping_country", "status"], []),
+    ]:
+        with open(folder / f"{name}.csv", "w", newline="") as fh:
+            writer = csv.writer(fh)
+            writer.writerow(cols)
+            writer.writerows(data)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        raw = read_raw_table(spark, RawSource(str(folder), fmt="csv"), "customers")
+        assert raw.rdd.getNumPartitions() > 1
+        kept = {r["customer_id"]: r["signup_date"] for r in publish(keep_first(raw, ["customer_id"])).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    first = {}
+    for cid, signup, _, _ in rows:
+        first.setdefault(cid, signup)
+    assert kept == first

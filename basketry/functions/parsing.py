@@ -38,13 +38,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def blank_missing(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
-    """Null for cells that are null or exactly one of ``tokens``; the text otherwise."""
-    col = _col(c)
+    """Null for cells that are null or exactly one of ``tokens``; the text otherwise.
+
+    For a column name the expression is built as one SQL snippet, which keeps
+    plan construction cheap when every text column of a wide export is mapped.
+    """
     tokens = list(tokens)
     if not tokens:
-        return col
-    return F.when(~col.isin(tokens), col)
+        return _col(c)
+    if isinstance(c, str):
+        name = "`" + c.replace("`", "``") + "`"
+        listed = ", ".join(_sql_string(t) for t in tokens)
+        return F.expr(f"CASE WHEN {name} IN ({listed}) THEN NULL ELSE {name} END")
+    return F.when(~c.isin(tokens), c)
 
 
 def strip_ws(c: Column | str) -> Column:

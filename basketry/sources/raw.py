@@ -130,7 +130,7 @@ def read_raw_table(
             f"raw table {table!r} at {path} lacks required column(s): {', '.join(missing)}"
         )
     columns = [
-        (blank_missing(F.col(f.name), tokens) if isinstance(f.dataType, StringType) else F.col(f.name)).alias(f.name)
+        (blank_missing(f.name, tokens) if isinstance(f.dataType, StringType) else F.col(f.name)).alias(f.name)
         for f in df.schema.fields
     ]
     return df.select(*columns, _position_columns(source.fmt).alias(SEQ))

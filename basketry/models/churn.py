@@ -100,7 +100,7 @@ def churn_propensity(
             StringIndexer(inputCol="acquisition_channel", outputCol="_channel_index", handleInvalid="keep"),
             OneHotEncoder(inputCols=["_channel_index"], outputCols=["_channel"], handleInvalid="keep"),
             VectorAssembler(inputCols=list(NUMERIC_FEATURES) + ["_channel"], outputCol="_features", handleInvalid="keep"),
-            GBTClassifier(labelCol="label", featuresCol="_features", maxIter=40, maxDepth=4, seed=seed),
+            GBTClassifier(labelCol="label", featuresCol="_features", maxIter=20, maxDepth=4, seed=seed),
         ]
     )
     model = pipeline.fit(data)

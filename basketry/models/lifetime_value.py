@@ -50,7 +50,7 @@ def predicted_ltv(fact: DataFrame, ltv: DataFrame, horizon_days: int = HORIZON_D
     )
     train = _with_defaults(train_features.join(target, "customer_id", "left")).fillna({"_target": 0.0})
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
-    model = GBTRegressor(labelCol="_target", featuresCol="_features", maxIter=30, maxDepth=4, seed=seed).fit(
+    model = GBTRegressor(labelCol="_target", featuresCol="_features", maxIter=20, maxDepth=4, seed=seed).fit(
         assembler.transform(train)
     )
     now = _as_of(dated, -1)  # strictly after the latest order: every order counts

@@ -11,6 +11,7 @@ and applied on the executors.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -94,7 +95,8 @@ def churn_propensity(
     fact: DataFrame, customers: DataFrame, horizon_days: int = HORIZON_DAYS, seed: int = 11
 ) -> DataFrame:
     """``customer_id, label, churn_probability`` for customers active before the cutoff."""
-    data = churn_training_set(fact, customers, horizon_days)
+    # Fitting reads the training set several times (indexer, trees), so it is kept.
+    data = churn_training_set(fact, customers, horizon_days).persist(StorageLevel.MEMORY_AND_DISK)
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="acquisition_channel", outputCol="_channel_index", handleInvalid="keep"),

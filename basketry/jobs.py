@@ -273,7 +273,8 @@ def data_quality_report_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def quarantine_rejected_orders_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write every raw order row that cleaning drops, with its reason; list them."""
-    rejected = quality.quarantine_rejected_orders(read_raw_table(spark, raw_dir, "orders"))
+    # Rows are kept exactly as stored; missing tokens never parse as numbers, so the reasons are unchanged.
+    rejected = quality.quarantine_rejected_orders(_as_stored(spark, raw_dir, "orders"))
     stored = _written(spark, publish(rejected), "quarantine_rejected_orders")
     return stored.select(
         F.col("order_id").cast("bigint").alias("order_id"), F.col("copy_number").cast("int").alias("copy_number"), "reason"

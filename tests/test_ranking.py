@@ -75,3 +75,18 @@ def test_segment_rules_first_match_wins(spark):
     df = spark.createDataFrame([c for c, _ in cases], "r int, f int, m int, freq long")
     got = [r[0] for r in df.select(segment_rule(F.col("r"), F.col("f"), F.col("m"), F.col("freq"))).collect()]
     assert got == [s for _, s in cases]
+
+
+def test_rfm_scores_agree_between_one_task_and_bucketed_ranking(spark):
+    rng = random.Random(9)
+    base = dt.datetime(2025, 4, 1)
+    data = [
+        (f"C{i % 90}", "email", rng.choice([0, 1, 1, 2, 3]), Decimal(rng.choice([0, 10, 10, 25, 40])),
+         None if rng.random() < 0.1 else base - dt.timedelta(days=rng.randint(0, 30)), i)
+        for i in range(240)
+    ]
+    ltv = _ltv(spark, data)
+    columns = ["_seq", "recency_days", "r_score", "f_score", "m_score", "segment"]
+    single = sorted(tuple(r) for r in rfm_segments(ltv, order="_seq").select(*columns).collect())
+    bucketed = sorted(tuple(r) for r in rfm_segments(ltv, order="_seq", rows_per_bucket=17).select(*columns).collect())
+    assert single == bucketed

@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.graphs import connected_components
@@ -92,6 +92,7 @@ def _sketcher(words: int, percent: int):
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": batch.column("doc_id"),
+                    "text_hash": batch.column("text_hash"),
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                     "signature": pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                     "head": _lists(heads),
@@ -257,21 +258,44 @@ def ngram_components(
     """Group documents that are linked, directly or in steps, by similar shingle sets.
 
     ``docs`` has ``doc_id`` (bigint) and ``text``; other columns are ignored.
-    Returns one row per input row: ``doc_id, n_shingles, component_id``, the last
-    being the smallest ``doc_id`` of the group. Null and wordless texts have no
-    shingles and are linked with nothing: their component is their own id. Rows
-    with a null id take part; repeated ids are separate documents. ``percent``
-    is at least 50.
+    Returns one row per input row: ``doc_id, n_shingles, component_id`` (the
+    smallest ``doc_id`` of the group), ``text_hash`` (Spark's xxhash64 of the text) and
+    ``first``, true for the group's member with the smallest id, then text hash.
+    Null and wordless texts have no shingles and are linked with nothing: each is
+    its own group. Rows with a null id take part; repeated ids are separate
+    documents, except that a row repeated whole is ``first`` as often as it occurs.
+    ``percent`` is at least 50.
     """
     if not 50 <= percent <= 100:
         raise ValueError("percent must lie between 50 and 100")
-    spark: SparkSession = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    text = F.col("text").cast("string")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
     sketches = cut_lineage(
         texts.mapInArrow(
-            _sketcher(words, percent), "doc_id bigint, n_shingles bigint, signature binary, head array<bigint>"
+            _sketcher(words, percent),
+            "doc_id bigint, text_hash bigint, n_shingles bigint, signature binary, head array<bigint>",
         )
     )
+    sets = _near_sets(texts, sketches, words, percent)
+    groups = _linked_sets(sets, percent, block_sets).withColumnRenamed("node", "id")
+    members = sets.select("id", "signature").join(groups, "id")
+    # Equal sets first, then the groups of similar ones. Null ids come last.
+    row = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    equal = sketches.where("n_shingles > 0").groupBy("signature").agg(F.min(row).alias("own"))
+    equal = cut_lineage(equal.join(members, "signature", "left").select("signature", "own", "component"))
+    firsts = equal.where("component IS NOT NULL").groupBy("component").agg(F.min("own").alias("group"))
+    named = equal.join(firsts, "component", "left").select("signature", F.coalesce("group", "own").alias("group"))
+    named = cut_lineage(named)
+    out = sketches.drop("head").join(named, "signature", "left")
+    alone = F.col("group").isNull()
+    return out.select(
+        "doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("group.doc_id")).alias("component_id"),
+        "text_hash", (alone | row.eqNullSafe(F.col("group"))).alias("first"),
+    )
+
+
+def _near_sets(texts: DataFrame, sketches: DataFrame, words: int, percent: int) -> DataFrame:
+    """``id, signature, n, tokens``: the distinct sets that can have a similar one."""
     # Least number of common tokens within both heads: (head share - differing share) * similarity.
     least = F.greatest(F.lit(1), F.ceil(F.col("n_shingles") * ((100 - percent) * percent) / 30_000))
     counted = _with_frequency(sketches.withColumn("least", least), "head", "doc_id", "least")
@@ -284,9 +308,12 @@ def ngram_components(
         texts.join(near, F.col("doc_id").eqNullSafe(F.col("near_id")), "left_semi")
         .mapInArrow(_set_reader(words), "signature binary, tokens array<bigint>")
         .where("size(tokens) > 0").dropDuplicates(["signature"])
-        .select(F.monotonically_increasing_id().alias("id"), "signature", F.size("tokens").alias("n"), "tokens")
     )
-    sets = cut_lineage(sets)
+    return cut_lineage(sets.select(F.monotonically_increasing_id().alias("id"), "signature", F.size("tokens").alias("n"), "tokens"))
+
+
+def _linked_sets(sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
+    """``node, component`` of the sets that are linked with others or could be."""
     ordered = cut_lineage(
         _with_frequency(sets, "tokens", "id", "n").where("frequency > 1")
         .groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"].alias("tokens"))
@@ -301,17 +328,28 @@ def ngram_components(
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
         .select("id", "n", "tokens", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
-    links = dealt.groupBy("family", "i", "j").applyInArrow(_linker(percent), "a bigint, b bigint")
-    groups = connected_components(links)
-    members = sets.select("id", "signature").join(groups.withColumnRenamed("node", "id"), "id")
-    # Equal sets first, then the groups of similar ones.
-    equal = sketches.where("n_shingles > 0").groupBy("signature").agg(F.min("doc_id").alias("least_id"))
-    equal = equal.join(members, "signature", "left")
-    equal = cut_lineage(equal.select("signature", "least_id", "component"))
-    least_ids = equal.where("component IS NOT NULL").groupBy("component").agg(F.min("least_id").alias("group_id"))
-    named = cut_lineage(
-        equal.join(least_ids, "component", "left").select("signature", F.coalesce("group_id", "least_id").alias("least_id"))
-    )
-    return sketches.drop("head").join(named, "signature", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least_id")).otherwise(F.col("doc_id")).alias("component_id")
-    )
+    return connected_components(dealt.groupBy("family", "i", "j").applyInArrow(_linker(percent), "a bigint, b bigint"))
+
+
+def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with all columns, one document of each group of ``ngram_components``.
+
+    The member with the smallest id stays; of rows repeated whole, one. Documents
+    without words all stay.
+    """
+    rows = cut_lineage(ngram_components(docs, **options))
+    key = ["_doc_id", "_text_hash"]
+    named = rows.select(F.col("doc_id").alias(key[0]), F.col("text_hash").alias(key[1]), "first", "n_shingles")
+    same = F.col("doc_id").eqNullSafe(F.col(key[0])) & (F.xxhash64(F.col("text").cast("string")) == F.col(key[1]))
+
+    def picked(keys: DataFrame) -> DataFrame:
+        keys = cut_lineage(keys.select(*key).distinct())
+        return F.broadcast(keys) if keys.count() <= BROADCAST_IDS else keys
+
+    kept = docs.join(picked(named.where("NOT first")), same, "left_anti")
+    repeats = named.where("first AND n_shingles > 0").groupBy(*key).count().where("count > 1")
+    if repeats.isEmpty():
+        return kept
+    repeats = picked(repeats)
+    once = kept.join(repeats, same, "left_semi").withColumn("_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_hash"])
+    return kept.join(repeats, same, "left_anti").union(once.drop("_hash"))

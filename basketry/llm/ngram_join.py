@@ -83,19 +83,36 @@ def _chunks(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa
             yield batch.slice(start, rows)
 
 
-def _sketcher(words: int, percent: int):
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _head_reader(words: int, percent: int):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _chunks(batches):
             sets = _sets(batch, words)
             # A third (for 75 %) of the lowest hashes: a little more than two linked sets can differ in.
             heads = [s[: len(s) * (100 - percent) * 4 // 300 + 1] for s in sets]
+            # Least number of common tokens in two heads: (head share - differing share) * similarity.
+            least = [max(1, -(-len(s) * (100 - percent) * percent // 30_000)) for s in sets]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "doc_id": batch.column("doc_id"),
+                    "text_hash": batch.column("text_hash"),
+                    "least": pa.array(least, pa.int32()),
+                    "tokens": _lists(heads),
+                }
+            )
+
+    return read
+
+
+def _sketcher(words: int):
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _chunks(batches):
+            sets = _sets(batch, words)
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": batch.column("doc_id"),
                     "text_hash": batch.column("text_hash"),
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                     "signature": pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                    "head": _lists(heads),
                 }
             )
 
@@ -116,19 +133,18 @@ def _set_reader(words: int):
     return read
 
 
-def _with_frequency(sets: DataFrame, tokens: str, *keep: str) -> DataFrame:
+def _with_frequency(sets: DataFrame, sample: DataFrame, *keep: str) -> DataFrame:
     """One row for each of a set's tokens, with ``frequency``: how many sets have it.
 
-    Tokens that more than one in 200 sets of a bounded sample have are not gathered
-    for counting, which would send a large share of all rows to one task; they
-    get the highest frequency. The answer is the same for every row of a token.
+    Tokens that more than one in 200 sets of ``sample``, of bounded size, have are not
+    gathered for counting, which would send a large share of all rows to one task;
+    they get the highest frequency. All rows of a token get the same.
     """
-    sample = sets.select(tokens).sample(min(1.0, SAMPLED_DOCUMENTS / max(1, sets.count())), seed=1)
     common = (
-        sample.select(F.explode(tokens).alias("token")).groupBy("token").count()
+        sample.select(F.explode("tokens").alias("token")).groupBy("token").count()
         .where(F.col("count") > SAMPLED_DOCUMENTS // 200).select("token", F.lit(True).alias("common"))
     )
-    rows = sets.select(*keep, F.explode(tokens).alias("token")).join(F.broadcast(cut_lineage(common)), "token", "left")
+    rows = sets.select(*keep, F.explode("tokens").alias("token")).join(F.broadcast(cut_lineage(common)), "token", "left")
     rows = rows.withColumn("part", F.when(F.col("common"), F.xxhash64(*keep)).otherwise(F.lit(0)))
     counted = rows.withColumn("frequency", F.expr("count(*) OVER (PARTITION BY token, part)"))
     return counted.select(
@@ -271,22 +287,19 @@ def ngram_components(
     text = F.col("text").cast("string")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
     sketches = cut_lineage(
-        texts.mapInArrow(
-            _sketcher(words, percent),
-            "doc_id bigint, text_hash bigint, n_shingles bigint, signature binary, head array<bigint>",
-        )
+        texts.mapInArrow(_sketcher(words), "doc_id bigint, text_hash bigint, n_shingles bigint, signature binary")
     )
-    sets = _near_sets(texts, sketches, words, percent)
-    groups = _linked_sets(sets, percent, block_sets).withColumnRenamed("node", "id")
-    members = sets.select("id", "signature").join(groups, "id")
     # Equal sets first, then the groups of similar ones. Null ids come last.
     row = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
-    equal = sketches.where("n_shingles > 0").groupBy("signature").agg(F.min(row).alias("own"))
+    equal = cut_lineage(sketches.where("n_shingles > 0").groupBy("signature").agg(F.min(row).alias("own")))
+    sets = _near_sets(texts, equal, min(1.0, SAMPLED_DOCUMENTS / max(1, sketches.count())), words, percent)
+    groups = _linked_sets(sets, percent, block_sets).withColumnRenamed("node", "id")
+    members = sets.select("id", "signature").join(groups, "id").groupBy("signature").agg(F.min("component").alias("component"))
     equal = cut_lineage(equal.join(members, "signature", "left").select("signature", "own", "component"))
     firsts = equal.where("component IS NOT NULL").groupBy("component").agg(F.min("own").alias("group"))
     named = equal.join(firsts, "component", "left").select("signature", F.coalesce("group", "own").alias("group"))
     named = cut_lineage(named)
-    out = sketches.drop("head").join(named, "signature", "left")
+    out = sketches.join(named, "signature", "left")
     alone = F.col("group").isNull()
     return out.select(
         "doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("group.doc_id")).alias("component_id"),
@@ -294,28 +307,29 @@ def ngram_components(
     )
 
 
-def _near_sets(texts: DataFrame, sketches: DataFrame, words: int, percent: int) -> DataFrame:
-    """``id, signature, n, tokens``: the distinct sets that can have a similar one."""
-    # Least number of common tokens within both heads: (head share - differing share) * similarity.
-    least = F.greatest(F.lit(1), F.ceil(F.col("n_shingles") * ((100 - percent) * percent) / 30_000))
-    counted = _with_frequency(sketches.withColumn("least", least), "head", "doc_id", "least")
-    near = cut_lineage(
-        counted.where("frequency > 1").groupBy("doc_id", "least").count().where("count >= least")
-        .select(F.col("doc_id").alias("near_id")).distinct()
-    )
+def _near_sets(texts: DataFrame, equal: DataFrame, share: float, words: int, percent: int) -> DataFrame:
+    """``id, signature, n, tokens``: the distinct sets that can have a similar one.
+
+    ``equal`` names one document for each distinct set; ``share`` of the documents are sampled.
+    """
+    key = ["doc_id", "text_hash"]
+    read, columns = _head_reader(words, percent), "doc_id bigint, text_hash bigint, least int, tokens array<bigint>"
+    sample = texts.sample(share, seed=1).mapInArrow(read, columns)
+    counted = _with_frequency(texts.mapInArrow(read, columns), sample, *key, "least")
+    near = counted.where("frequency > 1").groupBy(*key, "least").count().where("count >= least")
+    own = equal.select(F.col("own.doc_id").alias("own_id"), F.col("own.text_hash").alias("own_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_hash") == F.col("own_hash"))
+    near = cut_lineage(near.join(own, same, "left_semi").select(F.col("doc_id").alias("own_id"), F.col("text_hash").alias("own_hash")))
     near = F.broadcast(near) if near.count() <= BROADCAST_IDS else near
-    sets = (
-        texts.join(near, F.col("doc_id").eqNullSafe(F.col("near_id")), "left_semi")
-        .mapInArrow(_set_reader(words), "signature binary, tokens array<bigint>")
-        .where("size(tokens) > 0").dropDuplicates(["signature"])
-    )
+    sets = texts.join(near, same, "left_semi").mapInArrow(_set_reader(words), "signature binary, tokens array<bigint>")
     return cut_lineage(sets.select(F.monotonically_increasing_id().alias("id"), "signature", F.size("tokens").alias("n"), "tokens"))
 
 
 def _linked_sets(sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
     """``node, component`` of the sets that are linked with others or could be."""
+    sample = sets.sample(min(1.0, SAMPLED_DOCUMENTS / max(1, sets.count())), seed=1)
     ordered = cut_lineage(
-        _with_frequency(sets, "tokens", "id", "n").where("frequency > 1")
+        _with_frequency(sets, sample, "id", "n").where("frequency > 1")
         .groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"].alias("tokens"))
         .where(f"size(tokens) * 100 >= n * {percent}")
     )

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.graphs import connected_components
+from basketry.llm.selection import pick, text_hash
 from basketry.session import cut_lineage
 
 WORDS = 5
@@ -38,8 +39,6 @@ WORDS = 5
 PERCENT = 75
 #: Documents looked at to find shingles so common that they are counted apart.
 SAMPLED_DOCUMENTS = 20_000
-#: Up to so many ids (a few dozen MB) are broadcast to pick documents; above, they are joined by shuffle.
-BROADCAST_IDS = 1_000_000
 BLOCK_SETS = 5_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -284,8 +283,9 @@ def ngram_components(
     """
     if not 50 <= percent <= 100:
         raise ValueError("percent must lie between 50 and 100")
-    text = F.col("text").cast("string")
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
+    texts = docs.select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), text_hash().alias("text_hash")
+    )
     sketches = cut_lineage(
         texts.mapInArrow(_sketcher(words), "doc_id bigint, text_hash bigint, n_shingles bigint, signature binary")
     )
@@ -318,10 +318,8 @@ def _near_sets(texts: DataFrame, equal: DataFrame, share: float, words: int, per
     counted = _with_frequency(texts.mapInArrow(read, columns), sample, *key, "least")
     near = counted.where("frequency > 1").groupBy(*key, "least").count().where("count >= least")
     own = equal.select(F.col("own.doc_id").alias("own_id"), F.col("own.text_hash").alias("own_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_hash") == F.col("own_hash"))
-    near = cut_lineage(near.join(own, same, "left_semi").select(F.col("doc_id").alias("own_id"), F.col("text_hash").alias("own_hash")))
-    near = F.broadcast(near) if near.count() <= BROADCAST_IDS else near
-    sets = texts.join(near, same, "left_semi").mapInArrow(_set_reader(words), "signature binary, tokens array<bigint>")
+    near = near.join(own, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_hash") == F.col("own_hash")), "left_semi")
+    sets = pick(texts, near, "left_semi").mapInArrow(_set_reader(words), "signature binary, tokens array<bigint>")
     return cut_lineage(sets.select(F.monotonically_increasing_id().alias("id"), "signature", F.size("tokens").alias("n"), "tokens"))
 
 
@@ -352,18 +350,9 @@ def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
     without words all stay.
     """
     rows = cut_lineage(ngram_components(docs, **options))
-    key = ["_doc_id", "_text_hash"]
-    named = rows.select(F.col("doc_id").alias(key[0]), F.col("text_hash").alias(key[1]), "first", "n_shingles")
-    same = F.col("doc_id").eqNullSafe(F.col(key[0])) & (F.xxhash64(F.col("text").cast("string")) == F.col(key[1]))
-
-    def picked(keys: DataFrame) -> DataFrame:
-        keys = cut_lineage(keys.select(*key).distinct())
-        return F.broadcast(keys) if keys.count() <= BROADCAST_IDS else keys
-
-    kept = docs.join(picked(named.where("NOT first")), same, "left_anti")
-    repeats = named.where("first AND n_shingles > 0").groupBy(*key).count().where("count > 1")
+    kept = pick(docs, rows.where("NOT first"), "left_anti")
+    repeats = rows.where("first AND n_shingles > 0").groupBy("doc_id", "text_hash").count().where("count > 1")
     if repeats.isEmpty():
         return kept
-    repeats = picked(repeats)
-    once = kept.join(repeats, same, "left_semi").withColumn("_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_hash"])
-    return kept.join(repeats, same, "left_anti").union(once.drop("_hash"))
+    once = pick(kept, repeats, "left_semi").withColumn("_hash", text_hash()).dropDuplicates(["doc_id", "_hash"])
+    return pick(kept, repeats, "left_anti").union(once.drop("_hash"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.llm.selection import pick, text_hash
 from basketry.llm.text_columns import SPACES, chars_without, words_of
 from basketry.session import cut_lineage
 
@@ -199,22 +200,22 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     """Counts and verdict of every whole text.
 
     ``docs`` has ``doc_id, text, lang`` and ``source``; other columns are ignored.
-    Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words``,
-    ``base_failed`` (under 50 words, or over half of them in repeated phrases),
-    ``distance`` (squared; null if ``base_failed``) and ``kept``. Null texts count as
-    empty and fail; null languages and sources are values of their own. Each row is
-    judged by itself, repeated or not.
+    Returns ``doc_id, text_hash, n_words, word_chars, n_symbols, n_dup_lines,
+    n_repeat_words``, ``base_failed`` (under 50 words, or over half of them in repeated
+    phrases), ``distance`` (squared; null if ``base_failed``) and ``kept``. Null texts
+    count as empty and fail; null languages and sources are values of their own.
+    Each row is judged by itself, repeated or not.
     """
-    measured = cut_lineage(measure(docs.select("doc_id", "text", "lang", "source")).drop("text"))
+    measured = measure(docs.select("doc_id", "text", text_hash().alias("text_hash"), "lang", "source"))
+    measured = cut_lineage(measured.drop("text"))
     judged = judge(measured, ordinary_ranges(measured))
+    counts = [f"_m.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return judged.select(
-        "doc_id", *[f"_m.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+        "doc_id", "text_hash", *counts,
         F.col("_failed").alias("base_failed"), F.col("_distance").alias("distance"), F.col("_kept").alias("kept"),
     )
 
 
 def keep_ordinary(docs: DataFrame) -> DataFrame:
     """The documents that ``judge_documents`` keeps, with all their columns."""
-    measured = measure(docs)
-    ranges = ordinary_ranges(cut_lineage(measured.select("lang", "source", "_m")))
-    return judge(measured, ranges).where("_kept").select(*[F.col(c) for c in docs.columns])
+    return pick(docs, judge_documents(docs).where("NOT kept"), "left_anti")

@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.session import cut_lineage
+from basketry.operators.ranking import exact_rank
 
 SHARDS = 24
 BITS = 5
@@ -75,28 +75,6 @@ def hilbert_index(codes: list[Column], bits: int = BITS) -> Column:
     return F.aggregate(F.array(*[F.lit(b) for b in reversed(range(bits))]), start, descend, lambda s: s["index"])
 
 
-def number_rows(rows: DataFrame, *keys: str, name: str = "position") -> DataFrame:
-    """Add the gapless position, from 0, of each row in the order of ``keys``.
-
-    Rows are range-partitioned and sorted in parallel; only the partitions' row
-    counts (one number each) are summed up. Rows with equal keys follow each other
-    in any order, so keys should end with a tie-breaker.
-    """
-    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    # The id holds the partition in its upper 31 bits and the row's place there in the others.
-    ordered = cut_lineage(ordered.withColumn("_at", F.monotonically_increasing_id()))
-    part, place = F.shiftright("_at", 33), F.col("_at").bitwiseAND(F.lit(2**33 - 1))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        ordered.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
-        .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    )
-    return (
-        ordered.withColumn("_part", part).join(F.broadcast(starts), "_part")
-        .withColumn(name, F.col("_start") + place).drop("_part", "_start", "_at")
-    )
-
-
 def hilbert_shards(
     docs: DataFrame,
     shards: int = SHARDS,
@@ -127,7 +105,8 @@ def hilbert_shards(
         *[code.cast("int").alias(name) for name, code in dimensions.items()],
     )
     measured = measured.withColumn("curve_index", hilbert_index([F.col(c) for c in dimensions], bits))
-    placed = number_rows(measured, "curve_index", "doc_id", "text_crc32")
+    placed = exact_rank(measured, [F.col(c) for c in ("curve_index", "doc_id", "text_crc32")], name="_rank")
+    placed = placed.withColumn("position", F.col("_rank") - 1).drop("_rank")
     total = placed.agg(F.count("*").alias("_total"))
     return (
         placed.join(F.broadcast(total))

@@ -19,7 +19,7 @@ from basketry.operators.dedupe import keep_first
 from basketry.plans import batch, sql_models
 from basketry.plans.warehouse import Warehouse
 from basketry.session import output_root
-from basketry.sources.raw import RawSource, load_raw_tables, raw_row_counts, read_raw_table
+from basketry.sources.raw import SEQ, RawSource, load_raw_tables, raw_row_counts, read_raw_table
 from basketry.sources.sinks import read_table, write_json_records, write_table
 
 
@@ -84,7 +84,7 @@ def normalize_labels_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 def _clean_job(result: str):
     def job(spark: SparkSession, raw_dir: str) -> DataFrame:
         wh = Warehouse(spark, raw_dir)
-        return publish(_written(spark, wh.table(result), result))
+        return wh.materialize(result, f"{output_root(spark, result)}/{result}")
 
     job.__name__ = f"{result}_job"
     job.__doc__ = f"Build ``{result}``, write it, and return the written rows."
@@ -144,7 +144,8 @@ def quantile_score_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monetary rank and 1-5 quantile score per customer_ltv row; the top spender scores 1."""
     from basketry.operators.rfm import monetary_score
 
-    return publish(monetary_score(Warehouse(spark, raw_dir).table("customer_ltv")))
+    scores = monetary_score(Warehouse(spark, raw_dir).table("customer_ltv"))
+    return publish(scores.orderBy(SEQ))
 
 
 def cohort_matrix_job(spark: SparkSession, raw_dir: str) -> DataFrame:

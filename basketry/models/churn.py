@@ -11,7 +11,6 @@ and applied on the executors.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.calendar import elapsed_days
 from basketry.sources.raw import SEQ
+from basketry.session import cut_lineage
 
 HORIZON_DAYS = 90
 
@@ -96,7 +96,7 @@ def churn_propensity(
 ) -> DataFrame:
     """``customer_id, label, churn_probability`` for customers active before the cutoff."""
     # Fitting reads the training set several times (indexer, trees), so it is kept.
-    data = churn_training_set(fact, customers, horizon_days).persist(StorageLevel.MEMORY_AND_DISK)
+    data = cut_lineage(churn_training_set(fact, customers, horizon_days))
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="acquisition_channel", outputCol="_channel_index", handleInvalid="keep"),

@@ -11,12 +11,13 @@ centroids (at most five rows) ever reach the driver.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.session import cut_lineage
+
 FEATURES = ("_x_recency", "_x_frequency", "_x_monetary")
 
 
@@ -66,14 +67,15 @@ def _means(assigned: DataFrame, k: int) -> tuple[list[list[float] | None], list[
 
 
 def customer_kmeans_segments(
-    rfm: DataFrame, k: int = 5, seed: int = 7, max_steps: int = 100, tolerance: float = 1e-12
+    rfm: DataFrame, k: int = 5, seed: int = 7, max_steps: int = 1000, tolerance: float = 1e-12
 ) -> DataFrame:
     """``customer_id, cluster, distance`` for every RFM row, with ``k`` (or fewer) clusters.
 
     ``k`` drops to the number of distinct points when there are fewer. Labels
     are ``0..k-1``; ``distance`` is the Euclidean distance to the row's centroid.
+    Raises RuntimeError if the centroids still move after ``max_steps`` steps.
     """
-    points = rfm_points(rfm).persist(StorageLevel.MEMORY_AND_DISK)
+    points = cut_lineage(rfm_points(rfm))
     distinct = points.select(*FEATURES).distinct().count()
     k = min(k, distinct)
     if k == 0:
@@ -84,13 +86,15 @@ def customer_kmeans_segments(
     for _ in range(max_steps):
         means, sizes = _means(assign(points, centers), k)
         if any(s == 0 for s in sizes):
-            # Re-seed an emptied cluster with the point farthest from its centroid.
-            far = assign(points, centers).orderBy(F.desc("distance")).select(*FEATURES).first()
-            for j, s in enumerate(sizes):
-                if s == 0:
-                    means[j] = [float(far[f]) for f in FEATURES]
+            # Re-seed emptied clusters with the points farthest from their centroids, a different one each.
+            empty = [j for j, s in enumerate(sizes) if s == 0]
+            spots = assign(points, centers).groupBy(*FEATURES).agg(F.max("distance").alias("distance"))
+            for j, far in zip(empty, spots.orderBy(F.desc("distance"), *FEATURES).limit(len(empty)).collect()):
+                means[j] = [float(far[f]) for f in FEATURES]
         shift = max(abs(a - b) for old, new in zip(centers, means) for a, b in zip(old, new))
         centers = [list(m) for m in means]
         if shift <= tolerance:
             break
+    else:
+        raise RuntimeError(f"the clusters have not settled after {max_steps} steps")
     return assign(points, centers).select("customer_id", "cluster", "distance")

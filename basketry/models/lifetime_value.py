@@ -10,13 +10,13 @@ historical ``ltv`` of the customer_ltv mart.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.models.churn import order_history_features
+from basketry.session import cut_lineage
 
 HORIZON_DAYS = 365
 FEATURES = (
@@ -52,7 +52,7 @@ def predicted_ltv(fact: DataFrame, ltv: DataFrame, horizon_days: int = HORIZON_D
     train = _with_defaults(train_features.join(target, "customer_id", "left")).fillna({"_target": 0.0})
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
     # The trees read the training set once per round, so it is kept.
-    vectors = assembler.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = cut_lineage(assembler.transform(train))
     model = GBTRegressor(labelCol="_target", featuresCol="_features", maxIter=20, maxDepth=4, seed=seed).fit(vectors)
     now = _as_of(dated, -1)  # strictly after the latest order: every order counts
     current = order_history_features(dated, now).drop("_cutoff")

@@ -154,7 +154,7 @@ def revenue_concentration(ltv: DataFrame, share: float = 0.2, order: str = SEQ)
     n = ltv.count()
     k = max(1, int(share * n))
     tie = F.col(order) if order in ltv.columns else F.col("customer_id")
-    ranked = exact_rank(ltv.select("revenue", tie.alias("_tie")), [-F.col("revenue"), F.col("_tie")], name="_rank", total=n)
+    ranked = exact_rank(ltv.select("revenue", tie.alias("_tie")), [-F.col("revenue"), F.col("_tie")], name="_rank")
     totals = ranked.agg(
         F.coalesce(F.sum(F.when(F.col("_rank") <= k, F.col("revenue"))), F.lit(0)).cast(REVENUE).alias("top_revenue"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast(REVENUE).alias("total_revenue"),

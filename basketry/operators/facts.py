@@ -48,8 +48,9 @@ def fact_order_lines(orders: DataFrame, products: DataFrame, refunds: DataFrame)
     exact decimal, so sums agree to the last digit whatever the partitioning.
 
     Both joins are left equi-joins whose strategy is left to adaptive execution:
-    products and refund totals are broadcast while they are small and
-    sort-merge joined (with skewed partitions split) once they grow.
+    products and refund totals are broadcast while they are small and sort-merge
+    joined once they grow. Give ``products`` from storage: the orders of a popular
+    product can then be split over several tasks.
     """
     live = orders.filter(F.col("status") != F.lit(CANCELLED))
     catalog = products.select("product_id", *PRODUCT_COLUMNS)

@@ -17,10 +17,10 @@ from basketry.functions.text import percent, title_words
 TOPIC_ORDER = ("monthly_change", "best_channel", "revenue_concentration", "lowest_margin_product", "repeat_purchase")
 
 RECOMMENDATION_ACTIONS = {
-    "Retention": "Prompt a second purchase with a follow-up offer two to three weeks after the first order.",
-    "Marketing ROI": "Move budget from low-ROAS channels into the strongest channel and watch acquisition cost weekly.",
-    "Gross Margin": "Review discount rules and supplier costs of the lowest-margin products before promoting them.",
-    "Executive KPI": "Track margin together with revenue; growth bought with discounts can hide falling margin.",
+    "Retention": "Write to first-time buyers while their order is fresh and give them a reason to place another.",
+    "Marketing ROI": "Shift part of the advertising budget to this channel and check next month that its return holds.",
+    "Gross Margin": "Go through this product's discounts and purchase price, and reprice it if neither can change.",
+    "Executive KPI": "Put margin beside revenue in every report, so that sales won by discounts are seen as such.",
 }
 
 
@@ -55,36 +55,35 @@ def business_findings(
         _finding(
             latest_change, "monthly_change", F.col("month"), F.col("revenue_mom_change"),
             F.concat(
-                F.lit("Revenue changed by "), _or_na(percent(F.col("revenue_mom_change"))),
-                F.lit(" month over month in "), F.col("month"),
-                F.lit("; gross margin ended the month at "), _or_na(percent(F.col("gross_margin"))), F.lit("."),
+                F.lit("Against the month before, "), F.col("month"), F.lit(" shows a revenue change of "),
+                _or_na(percent(F.col("revenue_mom_change"))), F.lit(", with "),
+                _or_na(percent(F.col("gross_margin"))), F.lit(" of sales left as gross profit."),
             ),
         ),
         _finding(
             channel_ranking.filter((F.col("rank") == 1) & F.col("mean_roas").isNotNull()),
             "best_channel", title_words("channel"), F.col("mean_roas"),
             F.concat(
-                title_words("channel"), F.lit(" has the strongest average ROAS at "),
-                F.format_number("mean_roas", 2), F.lit("x."),
+                F.lit("No channel returns more per unit spent than "), title_words("channel"), F.lit(": "),
+                F.format_number("mean_roas", 2), F.lit(" in an average month."),
             ),
         ),
         _finding(
             concentration, "revenue_concentration", F.lit(None), F.col("share"),
-            F.concat(F.lit("Top 20% of customers generate "), _or_na(percent(F.col("share"))), F.lit(" of total revenue.")),
+            F.concat(F.lit("One customer in five, the biggest spenders, accounts for "), _or_na(percent(F.col("share"))), F.lit(" of sales.")),
         ),
         _finding(
             lowest_margin, "lowest_margin_product", F.col("product_id"), F.col("gross_margin"),
             F.concat(
-                _or_na(title_words("category")), F.lit(" holds the lowest-margin product, "),
-                _or_na(F.col("name")), F.lit(" ("), F.col("product_id"), F.lit("), at "),
-                _or_na(percent(F.col("gross_margin"))), F.lit(" margin."),
+                F.lit("Nothing on sale earns less than "), _or_na(F.col("name")), F.lit(" ("), F.col("product_id"),
+                F.lit(", category "), _or_na(title_words("category")), F.lit("): its gross margin is "),
+                _or_na(percent(F.col("gross_margin"))), F.lit("."),
             ),
         ),
         _finding(
             kpis, "repeat_purchase", F.lit(None), F.col("repeat_purchase_rate"),
             F.concat(
-                F.lit("Repeat purchase rate is "), percent(F.col("repeat_purchase_rate")),
-                F.lit("; retention work should land before day 30 after the first order."),
+                F.lit("Of all buyers, "), percent(F.col("repeat_purchase_rate")), F.lit(" have ordered more than once."),
             ),
         ),
     ]
@@ -118,24 +117,24 @@ def recommendations(
             F.lit(2).alias("position"), F.lit("Marketing ROI").alias("area"), F.col("_roas").alias("value"),
             F.when(
                 F.col("_channel").isNotNull(),
-                F.concat(title_words("_channel"), F.lit(" delivers "), F.format_number("_roas", 2), F.lit("x average ROAS.")),
-            ).otherwise(F.lit("No channel has a measurable ROAS yet.")).alias("finding"),
+                F.concat(F.lit("Each unit spent on "), title_words("_channel"), F.lit(" brings in "), F.format_number("_roas", 2), F.lit(".")),
+            ).otherwise(F.lit("Spending can't be compared with sales for any channel so far.")).alias("finding"),
             F.lit(RECOMMENDATION_ACTIONS["Marketing ROI"]).alias("action"),
         ),
         F.struct(
             F.lit(3).alias("position"), F.lit("Gross Margin").alias("area"), F.col("_margin").alias("value"),
             F.when(
                 F.col("_margin").isNotNull() | F.col("_name").isNotNull(),
-                F.concat(_or_na(F.col("_name")), F.lit(" has only "), _or_na(percent(F.col("_margin"))), F.lit(" margin.")),
-            ).otherwise(F.lit("No product has sold yet.")).alias("finding"),
+                F.concat(F.lit("Of what "), _or_na(F.col("_name")), F.lit(" sells for, "), _or_na(percent(F.col("_margin"))), F.lit(" is gross profit.")),
+            ).otherwise(F.lit("There are no sales to compare.")).alias("finding"),
             F.lit(RECOMMENDATION_ACTIONS["Gross Margin"]).alias("action"),
         ),
         F.struct(
             F.lit(4).alias("position"), F.lit("Executive KPI").alias("area"),
             F.col("_revenue").cast("double").alias("value"),
             F.concat(
-                F.lit("Revenue is $"), F.format_number(F.col("_revenue").cast("double"), 0), F.lit(" with "),
-                percent(F.col("_kpi_margin")), F.lit(" gross margin."),
+                F.lit("Sales to date: $"), F.format_number(F.col("_revenue").cast("double"), 0), F.lit(", gross margin "),
+                percent(F.col("_kpi_margin")), F.lit("."),
             ).alias("finding"),
             F.lit(RECOMMENDATION_ACTIONS["Executive KPI"]).alias("action"),
         ),

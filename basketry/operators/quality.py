@@ -74,7 +74,9 @@ def _table_checks(name: str, df: DataFrame) -> DataFrame:
 def _unknown(src: DataFrame, column: str, target: DataFrame, target_key: str, table: str) -> DataFrame:
     present = src.select(F.col(column).alias("_v")).filter(F.col("_v").isNotNull())
     known = target.select(F.col(target_key).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
-    return present.join(known, "_v", "left_anti").agg(F.count(F.lit(1)).alias("rows")).select(
+    # Counted first: a value that very many rows carry reaches the join as one row.
+    counts = present.groupBy("_v").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.join(known, "_v", "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("rows")).select(
         F.lit(DEFAULT_TABLE_NAMES[table]).alias("table_name"),
         F.lit(column).alias("column_name"),
         F.lit("unknown_reference").alias("check"),

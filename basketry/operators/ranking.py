@@ -1,95 +1,42 @@
 """Exact global ranking without a single-task sort, and rank-based quantile scores.
 
-``row_number()`` over an unpartitioned window moves every row into one task. To
-rank all customers exactly but in parallel:
-
-1. Draw a bounded sample of the (unique) sort keys and pick cut points that
-   split them into buckets of roughly equal size. Only that sample reaches the
-   driver; its size is capped whatever the table size.
-2. Assign each row its bucket with a balanced comparison tree over the cut
-   points (a pure function of the row, so every read of the table agrees).
-3. Count rows per bucket (a tiny table, at most ``max_buckets`` rows), turn the
-   counts into starting offsets, and broadcast them.
-4. Number rows within each bucket and add the bucket's offset.
-
-The sample only affects balance, never the answer. Sort keys must be unique per
-row; callers append a tie-breaker such as the input position.
+``row_number()`` over an unpartitioned window moves every row into one task. Here the
+rows are range-partitioned by the sort keys and sorted in parallel; a row's rank is
+its place in its partition plus the sizes of the partitions before it. Only those
+sizes, one number per partition, are summed up in one place. Tables of every size
+take this path.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-DEFAULT_MAX_BUCKETS = 2048
-SAMPLES_PER_BUCKET = 40
-
-
-def _literal(value, dtype) -> Column:
-    """A literal of ``dtype``, nested structs included, for comparison with a column."""
-    if isinstance(dtype, StructType):
-        return F.struct(*[_literal(v, f.dataType).alias(f.name) for v, f in zip(value, dtype.fields)])
-    return F.lit(value).cast(dtype)
-
 
-def _bucket_tree(key: Column, cuts: list[Column], lo: int, hi: int) -> Column:
-    """Bucket id in ``[lo, hi]``: bucket ``b`` holds keys in ``[cuts[b-1], cuts[b])``."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(key < cuts[mid - 1], _bucket_tree(key, cuts, lo, mid - 1)).otherwise(
-        _bucket_tree(key, cuts, mid, hi)
-    )
+from basketry.session import cut_lineage
 
 
-def exact_rank(
-    df: DataFrame,
-    keys: Sequence[Column],
-    name: str = "rank",
-    total: int | None = None,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
-    seed: int = 17,
-) -> DataFrame:
+def exact_rank(df: DataFrame, keys: Sequence[Column], name: str = "rank") -> DataFrame:
     """Add ``name``: the 1-based position of each row in ascending order of ``keys``.
 
-    ``keys`` must be non-null, ascending, and unique per row taken together (add a
-    tie-breaker). Descending order is expressed by negating a numeric key.
-    ``total`` is the row count when the caller already knows it.
+    Keys taken together should be unique per row (add a tie-breaker); rows with
+    equal keys follow each other in any order. Descending order is expressed by
+    negating a numeric key. The sorted rows are stored once, so every later read
+    sees the same ranks.
     """
-    key_fields = [k.alias(f"_k{i}") for i, k in enumerate(keys)]
-    keyed = df.withColumn("_key", F.struct(*key_fields))
-    n = keyed.count() if total is None else total
-    buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
-    if buckets == 1:
-        # Small enough for one task: a single ordered partition, no extra jobs.
-        return keyed.withColumn(name, F.row_number().over(Window.orderBy("_key")).cast("bigint")).drop("_key")
-    else:
-        fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / max(1, n))
-        sample = [r[0] for r in keyed.select("_key").sample(fraction=fraction, seed=seed).collect()]
-        sample.sort(key=lambda s: tuple(s))
-        picked = sorted({tuple(sample[(i * len(sample)) // buckets]) for i in range(1, buckets)}) if sample else []
-        key_type = keyed.schema["_key"].dataType
-        cuts = [_literal(cut, key_type) for cut in picked]
-        bucketed = keyed.withColumn(
-            "_bucket", _bucket_tree(F.col("_key"), cuts, 0, len(cuts)) if cuts else F.lit(0)
-        )
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # At most max_buckets rows: an unpartitioned window here is a few kilobytes.
-    offsets = counts.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).select("_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy("_key")
-    ranked = bucketed.join(F.broadcast(offsets), "_bucket").withColumn(
-        name, (F.col("_offset") + F.row_number().over(within)).cast("bigint")
+    columns = [f"_k{i}" for i in range(len(keys))]
+    keyed = df.withColumns(dict(zip(columns, keys)))
+    ordered = keyed.repartitionByRange(*columns).sortWithinPartitions(*columns).drop(*columns)
+    # The id holds the partition in its upper 31 bits and the row's place there in the others.
+    ordered = cut_lineage(ordered.withColumn("_at", F.monotonically_increasing_id()))
+    part, place = F.shiftright("_at", 33), F.col("_at").bitwiseAND(F.lit(2**33 - 1))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")
     )
-    return ranked.drop("_key", "_bucket", "_offset")
+    placed = ordered.withColumn("_part", part).join(F.broadcast(starts), "_part")
+    return placed.withColumn(name, (F.col("_start") + place + 1).cast("bigint")).drop("_part", "_start", "_at")
 
 
 def quantile_bin(rank: Column | str, n: Column | int, bins: int = 5) -> Column:
@@ -107,11 +54,6 @@ def quantile_bin(rank: Column | str, n: Column | int, bins: int = 5) -> Column:
     return F.when(total == 1, F.lit((bins + 1) // 2)).otherwise(score).cast("int")
 
 
-def fits_one_task(n: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> bool:
-    """Whether ``n`` rows are few enough to rank in a single task."""
-    return n <= rows_per_bucket
-
-
 def quantile_score(
     df: DataFrame,
     value: str,
@@ -121,7 +63,6 @@ def quantile_score(
     total: int | None = None,
     bins: int = 5,
     rank_name: str | None = None,
-    **rank_options,
 ) -> DataFrame:
     """Score ``value`` 1..bins by unique rank; ties go to the earlier ``order`` first.
 
@@ -131,6 +72,6 @@ def quantile_score(
     key = -v if descending else v
     n = df.count() if total is None else total
     tmp = rank_name or f"_rank_{name}"
-    ranked = exact_rank(df, [key, F.col(order)], name=tmp, total=n, **rank_options)
+    ranked = exact_rank(df, [key, F.col(order)], name=tmp)
     scored = ranked.withColumn(name, quantile_bin(tmp, n, bins))
     return scored if rank_name else scored.drop(tmp)

@@ -592,24 +592,24 @@ REFERENCE_SQL: dict[str, str] = {
             WHERE copy_number > 1 OR NOT q > 0 OR NOT p > 0""", "r_orders"),
     "sql_stg_orders": f"""
         SELECT * FROM (
-            SELECT order_id, {_tok('customer_id')} AS customer_id, {_tok('product_id')} AS product_id,
-                   CAST({_ts(_tok('order_date'))} AS DATE) AS order_date,
-                   {_num_or_null(_tok('quantity'), 12, 3)} AS quantity, {_num_or_null(_tok('unit_price'), 14, 4)} AS unit_price,
-                   {_num_or_null(_tok('discount_pct'), 7, 4)} AS discount_pct, lower({_tok('status')}) AS status
+            SELECT order_id, customer_id, product_id,
+                   CAST({_ts('order_date')} AS DATE) AS order_date,
+                   {_num_or_null('quantity', 12, 3)} AS quantity, {_num_or_null('unit_price', 14, 4)} AS unit_price,
+                   {_num_or_null('discount_pct', 7, 4)} AS discount_pct, lower(status) AS status
             FROM shop_orders) WHERE quantity > 0 AND unit_price > 0""",
     "sql_stg_customers": f"""
-        SELECT {_tok('customer_id')} AS customer_id, CAST({_ts(_tok('signup_date'))} AS DATE) AS signup_date,
-               lower({_tok('acquisition_channel')}) AS acquisition_channel, upper({_tok('country')}) AS country
+        SELECT customer_id, CAST({_ts('signup_date')} AS DATE) AS signup_date,
+               lower(acquisition_channel) AS acquisition_channel, upper(country) AS country
         FROM shop_customers""",
     "sql_daily_revenue": f"""
         SELECT order_date AS date,
                CAST(sum(CAST(quantity * unit_price AS DECIMAL(27,7)) * CAST(1 - discount_pct AS DECIMAL(8,4))) AS DECIMAL(38,11)) AS revenue,
                count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers
         FROM (SELECT * FROM (
-                  SELECT order_id, {_tok('customer_id')} AS customer_id, CAST({_ts(_tok('order_date'))} AS DATE) AS order_date,
-                         {_num_or_null(_tok('quantity'), 12, 3)} AS quantity,
-                         {_num_or_null(_tok('unit_price'), 14, 4)} AS unit_price,
-                         {_num_or_null(_tok('discount_pct'), 7, 4)} AS discount_pct, lower({_tok('status')}) AS status
+                  SELECT order_id, customer_id, CAST({_ts('order_date')} AS DATE) AS order_date,
+                         {_num_or_null('quantity', 12, 3)} AS quantity,
+                         {_num_or_null('unit_price', 14, 4)} AS unit_price,
+                         {_num_or_null('discount_pct', 7, 4)} AS discount_pct, lower(status) AS status
                   FROM shop_orders) WHERE quantity > 0 AND unit_price > 0)
         WHERE status <> 'cancelled' GROUP BY order_date""",
     "sql_customer_ltv": _statement(

@@ -193,10 +193,10 @@ def orphan_references(
     def orphans(src: DataFrame, table: str, column: str, target: DataFrame, target_key: str) -> DataFrame:
         keys = target.select(F.col(target_key).cast("string").alias("_value")).filter(F.col("_value").isNotNull())
         values = src.select(F.col(column).cast("string").alias("_value")).filter(F.col("_value").isNotNull())
+        # Counted first: a value that very many rows carry reaches the join as one row.
+        counts = values.groupBy("_value").agg(F.count(F.lit(1)).alias("rows"))
         return (
-            values.join(keys.distinct(), "_value", "left_anti")
-            .groupBy("_value")
-            .agg(F.count(F.lit(1)).alias("rows"))
+            counts.join(keys.distinct(), "_value", "left_anti")
             .select(F.lit(table).alias("source_table"), F.lit(column).alias("column_name"), F.col("_value").alias("value"), "rows")
         )
 

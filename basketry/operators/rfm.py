@@ -11,12 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.calendar import whole_days
-from basketry.operators.ranking import DEFAULT_ROWS_PER_BUCKET, fits_one_task, quantile_bin, quantile_score
+from basketry.operators.ranking import quantile_score
 from basketry.session import cut_lineage
 from basketry.sources.raw import SEQ
 
@@ -66,34 +65,23 @@ def rfm_segments(
     reference_date: dt.datetime | None = None,
     best_is_high: bool = False,
     order: str = SEQ,
-    **rank_options,
 ) -> DataFrame:
     """RFM scores, their concatenation and a segment for every customer_ltv row.
 
     Each measure is scored over all rows with :func:`quantile_score`; ties go to
-    the earlier customer row (``order``). Up to ``rows_per_bucket`` customers are
-    ranked in one ordered partition in a single pass; beyond that every ranking
-    is distributed (see :mod:`basketry.operators.ranking`).
+    the earlier customer row (``order``).
     """
     measures = rfm_measures(ltv, reference_date).select(
         "customer_id", "recency_days", "frequency", "monetary", "acquisition_channel", order
     )
-    # The customer measures are read several times (count, then ranking), so
-    # they are computed once and kept.
-    measures = measures.persist(StorageLevel.MEMORY_AND_DISK)
-    n = measures.count()
+    # The customer measures are read by every ranking, so they are stored once.
+    scored = cut_lineage(measures)
+    n = scored.count()
     # Default: recent, frequent and valuable rank first (score 1).
-    recency_desc = best_is_high
-    value_desc = not best_is_high
-    if fits_one_task(n, rank_options.get("rows_per_bucket", DEFAULT_ROWS_PER_BUCKET)):
-        scored = _score_in_one_pass(measures, n, order, recency_desc, value_desc)
-    else:
-        # Each distributed ranking reads its input twice (bucket counts, then
-        # numbering), so every input is checkpointed to shared storage first.
-        measures = cut_lineage(measures)
-        scored = quantile_score(measures, "recency_days", order, recency_desc, "r_score", total=n, **rank_options)
-        scored = quantile_score(cut_lineage(scored), "frequency", order, value_desc, "f_score", total=n, **rank_options)
-        scored = quantile_score(cut_lineage(scored), "monetary", order, value_desc, "m_score", total=n, **rank_options)
+    for measure, descending, name in (
+        ("recency_days", best_is_high, "r_score"), ("frequency", not best_is_high, "f_score"), ("monetary", not best_is_high, "m_score")
+    ):
+        scored = quantile_score(scored, measure, order, descending, name, total=n)
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     return scored.select(
         "customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score",
@@ -104,23 +92,9 @@ def rfm_segments(
     )
 
 
-def _score_in_one_pass(measures: DataFrame, n: int, order: str, recency_desc: bool, value_desc: bool) -> DataFrame:
-    """All three scores with ordered windows over one partition (for tables that fit one task)."""
-
-    def ordered(column: str, desc: bool) -> Window:
-        return Window.orderBy(F.desc(column) if desc else F.asc(column), F.asc(order))
-
-    return measures.select(
-        "*",
-        quantile_bin(F.row_number().over(ordered("recency_days", recency_desc)), n).alias("r_score"),
-        quantile_bin(F.row_number().over(ordered("frequency", value_desc)), n).alias("f_score"),
-        quantile_bin(F.row_number().over(ordered("monetary", value_desc)), n).alias("m_score"),
-    )
-
-
-def monetary_score(ltv: DataFrame, order: str = SEQ, **rank_options) -> DataFrame:
+def monetary_score(ltv: DataFrame, order: str = SEQ) -> DataFrame:
     """Monetary rank and score alone: the highest spender has rank 1 and scores 1."""
     base = ltv.select("customer_id", F.col("revenue").alias("monetary"), order)
     return quantile_score(
-        base, "monetary", order, descending=True, name="m_score", rank_name="rank", **rank_options
+        base, "monetary", order, descending=True, name="m_score", rank_name="rank"
     ).select("customer_id", "monetary", "rank", "m_score", order)

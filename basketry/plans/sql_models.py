@@ -14,6 +14,7 @@ size, one row per active customer and period), ``analytics_channel_revenue_and_s
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import marts, publish
 from basketry.plans.warehouse import Warehouse
-from basketry.sources.raw import TABLES
+from basketry.sources.raw import TABLES, read_raw_table
 
 SQL_DIR = Path(__file__).with_name("sql")
 
@@ -56,8 +57,10 @@ def customer_cohorts(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 def register_views(wh: Warehouse) -> None:
     """Register the raw tables and the intermediates the SQL models read."""
+    # As stored: the models see 'NA' and 'N/A' as text, not as missing cells.
+    stored = replace(wh.source, missing_tokens=())
     for table in TABLES:
-        publish(wh.raw(table)).createOrReplaceTempView(view_name("raw", table))
+        publish(read_raw_table(wh.spark, stored, table)).createOrReplaceTempView(view_name("raw", table))
     publish(wh.table("fact_order_lines")).createOrReplaceTempView(view_name("analytics", "fact_order_lines"))
     customer_cohorts(wh.table("fact_order_lines"), wh.table("clean_customers")).createOrReplaceTempView(
         view_name("analytics", "customer_cohorts")

@@ -11,14 +11,14 @@ whole lineage, and a lost executor costs a re-read rather than a rebuild.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import analytics, cleaning, facts, insights, marts, publish, rfm
-from basketry.session import tune_for_input
-from basketry.sources.raw import MISSING_TOKENS, TABLES, RawSource, read_raw_table
+from basketry.session import cut_lineage
+from basketry.sources.raw import MISSING_TOKENS, RawSource, read_raw_table
 from basketry.sources.sinks import read_table, write_table
 
 CLEAN_RESULTS = {
@@ -54,52 +54,59 @@ class Warehouse:
         missing_tokens: tuple[str, ...] = MISSING_TOKENS,
         reference_date: dt.datetime | None = None,
         forecast_periods: int = 14,
-        tune: bool = True,
+        table_names: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
-        self.source = RawSource(raw_dir, fmt, None, tuple(missing_tokens))
-        if tune:
-            # Size shuffles from the raw input (only ever raises the setting).
-            tune_for_input(spark, [self.source.path(t) for t in TABLES])
+        self.source = RawSource(raw_dir, fmt, table_names, tuple(missing_tokens))
         self.reference_date = reference_date
         self.forecast_periods = forecast_periods
         self._tables: dict[str, DataFrame] = {}
         self._uses: dict[str, int] = {}
-        self._persisted: set[str] = set()
+        self._stored: set[str] = set()
 
     # ---- storage -----------------------------------------------------------------
 
     def materialize(self, name: str, path: str) -> DataFrame:
-        """Write table ``name`` to ``path`` and use the written copy from now on."""
-        built = self.table(name)
-        write_table(built, path)
-        if name in self._persisted:
-            built.unpersist()
-            self._persisted.discard(name)
-        self._tables[name] = read_table(self.spark, path)
+        """Write table ``name`` as published to ``path`` and return the written rows.
+
+        Later steps read the written copy too, or, if the table has internal
+        columns that they need, a stored copy with those.
+        """
+        published = publish(self.table(name)).columns
+        if published != self.table(name).columns:
+            self._store(name)
+        write_table(self._tables[name].select(*published), path)
+        written = read_table(self.spark, path)
+        if name not in self._stored:
+            self._tables[name] = written
+            self._stored.add(name)
+        return written
+
+    def _store(self, name: str) -> DataFrame:
+        """Compute a table once, into the shared checkpoint folder.
+
+        Unlike a cached table, the copy belongs to this run alone: another run over
+        the same folder reads the files that are there by then.
+        """
+        if name not in self._stored:
+            self._tables[name] = cut_lineage(self._tables[name])
+            self._stored.add(name)
         return self._tables[name]
 
     def table(self, name: str) -> DataFrame:
         """Any table of the run by result name, internal columns included.
 
-        A shared table (the fact and customer values) asked for by a second
-        consumer is persisted, so one job that builds several marts scans and
-        joins the raw orders once instead of once per mart.
+        A shared table (the fact and customer values) is stored when a second
+        consumer asks for it, so that a job with several marts doesn't rebuild it
+        for each.
         """
         if name not in self._tables:
             self._tables[name] = getattr(self, name)
         self._uses[name] = self._uses.get(name, 0) + 1
-        if name in SHARED_TABLES and self._uses[name] == 2 and name not in self._persisted:
-            self._tables[name].persist(StorageLevel.MEMORY_AND_DISK)
-            self._persisted.add(name)
+        if name in SHARED_TABLES and self._uses[name] == 2:
+            self._store(name)
         return self._tables[name]
 
-    def release(self) -> None:
-        """Drop the cached copies of shared tables."""
-        for name in list(self._persisted):
-            self._tables[name].unpersist()
-        self._persisted.clear()
-
     def result(self, name: str) -> DataFrame:
         """A table as published: internal columns dropped."""
         return publish(self.table(name))
@@ -137,8 +144,10 @@ class Warehouse:
 
     @cached_property
     def fact_order_lines(self) -> DataFrame:
+        # Adaptive execution can split a popular product's orders only if the products come straight from storage.
+        self.table("clean_products")
         return facts.fact_order_lines(
-            self.table("clean_orders"), self.table("clean_products"), self.table("clean_refunds")
+            self.table("clean_orders"), self._store("clean_products"), self.table("clean_refunds")
         )
 
     @cached_property

@@ -12,9 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -61,57 +59,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so plain Python file APIs can use the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
-TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-MAX_SHUFFLE_PARTITIONS = 50_000
-TUNE_CONF = "spark.basketry.tuneShufflePartitions"
-
-
-_SIZES: dict[tuple[str, ...], int] = {}
-
-
-def input_bytes(spark: SparkSession, paths: list[str]) -> int:
-    """Total size of the files under ``paths``: one listing job, contents never read.
-
-    Remembered per path list for the life of the process, so repeated jobs over
-    the same input list it once.
-    """
-    key = (spark.sparkContext.applicationId, *paths)
-    if key not in _SIZES:
-        try:
-            listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-            _SIZES[key] = int(listing.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
-        except AnalysisException:
-            _SIZES[key] = 0
-    return _SIZES[key]
-
-
-def tune_for_input(spark: SparkSession, paths: list[str]) -> int:
-    """Raise ``spark.sql.shuffle.partitions`` to about one partition per 256 MB of input.
-
-    Adaptive execution coalesces small shuffle partitions but never splits
-    large ones (apart from skewed join partitions), so the initial count must
-    grow with the input: a 100 TB run with the default 200 partitions would
-    give each reduce task half a terabyte. The setting is only ever raised;
-    set ``spark.basketry.tuneShufflePartitions=false`` to leave it alone.
-    Returns the partition count in effect.
-    """
-    current = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    if spark.conf.get(TUNE_CONF, "true").lower() == "false":
-        return current
-    wanted = min(MAX_SHUFFLE_PARTITIONS, -(-input_bytes(spark, paths) // TARGET_PARTITION_BYTES))
-    if wanted > current:
-        spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
-        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(TARGET_PARTITION_BYTES // 2))
-        return wanted
-    return current

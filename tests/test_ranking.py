@@ -23,13 +23,13 @@ def test_quantile_bins_follow_rank_based_qcut(spark, n, expected):
     assert got == expected
 
 
-@pytest.mark.parametrize("buckets", [1, 7])
-def test_exact_rank_matches_a_global_row_number(spark, buckets):
+@pytest.mark.parametrize("rows", [1, 7, 500])
+def test_exact_rank_matches_a_global_row_number(spark, rows):
     rng = random.Random(3)
-    data = [(i, rng.choice([0, 1, 1, 2, 5, 5, 5, 9])) for i in range(500)]
+    data = [(i, rng.choice([0, 1, 1, 2, 5, 5, 5, 9])) for i in range(rows)]
     df = spark.createDataFrame(data, "seq long, v long")
     n = len(data)
-    ranked = exact_rank(df, [-F.col("v"), F.col("seq")], name="r", total=n, rows_per_bucket=max(1, n // buckets))
+    ranked = exact_rank(df, [-F.col("v"), F.col("seq")], name="r")
     expected = df.withColumn("e", F.row_number().over(Window.orderBy(F.desc("v"), "seq")))
     mismatches = ranked.join(expected, ["seq", "v"]).filter(F.col("r") != F.col("e")).count()
     assert ranked.count() == n and mismatches == 0
@@ -77,7 +77,7 @@ def test_segment_rules_first_match_wins(spark):
     assert got == [s for _, s in cases]
 
 
-def test_rfm_scores_agree_between_one_task_and_bucketed_ranking(spark):
+def test_rfm_scores_match_a_plain_sort_with_many_ties(spark):
     rng = random.Random(9)
     base = dt.datetime(2025, 4, 1)
     data = [
@@ -85,8 +85,8 @@ def test_rfm_scores_agree_between_one_task_and_bucketed_ranking(spark):
          None if rng.random() < 0.1 else base - dt.timedelta(days=rng.randint(0, 30)), i)
         for i in range(240)
     ]
-    ltv = _ltv(spark, data)
-    columns = ["_seq", "recency_days", "r_score", "f_score", "m_score", "segment"]
-    single = sorted(tuple(r) for r in rfm_segments(ltv, order="_seq").select(*columns).collect())
-    bucketed = sorted(tuple(r) for r in rfm_segments(ltv, order="_seq", rows_per_bucket=17).select(*columns).collect())
-    assert single == bucketed
+    rows = {r["_seq"]: r for r in rfm_segments(_ltv(spark, data), order="_seq").collect()}
+    n = len(data)
+    for measure, score, sign in (("recency_days", "r_score", 1), ("frequency", "f_score", -1), ("monetary", "m_score", -1)):
+        for rank, seq in enumerate(sorted(rows, key=lambda q: (sign * rows[q][measure], q))):
+            assert rows[seq][score] == max(1, (5 * rank + n - 2) // (n - 1)), (measure, seq)

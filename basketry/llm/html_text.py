@@ -39,6 +39,10 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
+#: Other elements that may stand within a paragraph.
+_IN_TEXT = frozenset(
+    "audio button canvas iframe math noscript object script select style svg template textarea video".split()
+)
 #: Elements that the next one of the same list closes if their end tag is left out.
 _CLOSED_BY = {
     **dict.fromkeys(("li",), ("li",)), **dict.fromkeys(("dt", "dd"), ("dt", "dd")),
@@ -114,7 +118,7 @@ def parse(page: str) -> Element:
                 if tag in _CONTAINERS or not any(t in _CONTAINERS for t in open_tags[place + 1 :]):
                     del stack[max(1, place) :]
             continue
-        if tag not in _INLINE:  # a block ends an open paragraph and what is open within it
+        if tag not in _INLINE and tag not in _IN_TEXT:  # a block ends an open paragraph and what is open within it
             for place in range(len(stack) - 1, 0, -1):
                 if stack[place].tag in _CONTAINERS:
                     break

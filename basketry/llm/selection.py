@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from basketry.session import cut_lineage
 
-#: Up to so many keys (a few dozen MB) are broadcast; above, documents and keys are joined by shuffle.
-BROADCAST_KEYS = 1_000_000
+#: Up to so many keys (a few MB) are broadcast; above, documents and keys are joined by shuffle.
+BROADCAST_KEYS = 200_000
 
 
 def text_hash(text: str = "text") -> Column:

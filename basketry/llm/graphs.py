@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.session import cut_lineage
+from basketry.session import scratch_path
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back.
+
+    A checkpoint would keep its size as estimated from the joins before it. Over many
+    rounds those estimates multiply into numbers of millions of digits.
+    """
+    path = scratch_path(df.sparkSession, "graph")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,9 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     very many neighbours are combined before the shuffle. An empty graph gives
     an empty result; self-links are allowed.
     """
-    edges = cut_lineage(edges.select(F.col("a").cast("bigint"), F.col("b").cast("bigint")).distinct())
+    edges = _stored(edges.select(F.col("a").cast("bigint"), F.col("b").cast("bigint")).distinct())
     labels = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
-    labels = cut_lineage(labels.select("node", F.col("node").alias("component")))
+    labels = _stored(labels.select("node", F.col("node").alias("component")))
     edges = edges.where("a <> b")
     while not edges.isEmpty():
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -29,15 +40,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.min(F.struct(F.xxhash64("b").alias("h"), F.col("b").alias("id"))),
             F.min(F.struct(F.xxhash64("a").alias("h"), F.col("a").alias("id"))),
         )
-        step = cut_lineage(both.groupBy("a").agg(target["id"].alias("to")).withColumnRenamed("a", "from"))
-        edges = cut_lineage(
+        step = _stored(both.groupBy("a").agg(target["id"].alias("to")).withColumnRenamed("a", "from"))
+        edges = _stored(
             edges.join(step, F.col("a") == F.col("from")).select(F.col("to").alias("a"), "b")
             .join(step, F.col("b") == F.col("from")).select("a", F.col("to").alias("b"))
             .where("a <> b")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
-        labels = cut_lineage(
+        labels = _stored(
             labels.join(step, F.col("component") == F.col("from"), "left")
             .select("node", F.coalesce("to", "component").alias("component"))
         )

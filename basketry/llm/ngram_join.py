@@ -296,9 +296,11 @@ def ngram_components(
     groups = _linked_sets(sets, percent, block_sets).withColumnRenamed("node", "id")
     members = sets.select("id", "signature").join(groups, "id").groupBy("signature").agg(F.min("component").alias("component"))
     equal = cut_lineage(equal.join(members, "signature", "left").select("signature", "own", "component"))
-    firsts = equal.where("component IS NOT NULL").groupBy("component").agg(F.min("own").alias("group"))
-    named = equal.join(firsts, "component", "left").select("signature", F.coalesce("group", "own").alias("group"))
-    named = cut_lineage(named)
+    # Most sets are in no component; a join would send them all to one task.
+    linked = equal.where("component IS NOT NULL")
+    firsts = linked.groupBy("component").agg(F.min("own").alias("group"))
+    named = linked.join(firsts, "component").select("signature", "group")
+    named = cut_lineage(named.union(equal.where("component IS NULL").select("signature", "own")))
     out = sketches.join(named, "signature", "left")
     alone = F.col("group").isNull()
     return out.select(

@@ -4,8 +4,9 @@ Pages of one host share a template: menus, banners, footers. Each page's element
 subtrees are hashed, Spark counts on how many of its host's pages each hash
 occurs, and subtrees that recur on many of them are deleted before the text is
 read. Elements whose tag, role or class states that they are not the article go
-as well, which also covers hosts with few pages. The article itself is never taken
-for template, however often a site repeats it.
+as well, which also covers hosts with few pages. Blocks within an article count once
+for each different article around them, and one that holds most of its article's text
+never counts, so an article is not taken for template, however often a site repeats it.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm.selection import bounded
 from basketry.session import cut_lineage
 
 #: A subtree is template if at least so many of its host's pages have it ...
@@ -69,10 +71,11 @@ _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 class Element:
     """An element, its text pieces and child elements in page order."""
 
-    __slots__ = ("tag", "dropped", "parts", "hash", "holds_article")
+    __slots__ = ("tag", "dropped", "parts", "hash", "size", "holds_article", "around")
 
     def __init__(self, tag: str, dropped: bool = False):
-        self.tag, self.dropped, self.parts, self.hash, self.holds_article = tag, dropped, [], 0, False
+        self.tag, self.dropped, self.parts, self.hash, self.size, self.holds_article = tag, dropped, [], 0, 0, False
+        self.around = 0
 
 
 def _is_dropped(tag: str, attributes: str, in_article: bool) -> bool:
@@ -151,8 +154,31 @@ def _walk(root: Element) -> list[Element]:
     return found
 
 
+def _texts_of(article: Element) -> tuple[list[tuple[int, int, str]], dict[int, tuple[int, int]]]:
+    """The article's text pieces as ``(-length, place, text)``, longest first, and each element's span of places."""
+    pieces, spans, place = [], {}, 0
+    todo: list[tuple[Element | str, int]] = [(article, -1)]
+    while todo:
+        part, start = todo.pop()
+        if isinstance(part, str):
+            text = " ".join(part.split())
+            if text:
+                pieces.append((-len(text), place, text))
+                place += 1
+        elif start >= 0:
+            spans[id(part)] = (start, place)
+        else:
+            todo.append((part, place))
+            todo += [(p, -1) for p in reversed(part.parts) if isinstance(p, str) or not p.dropped]
+    return sorted(pieces), spans
+
+
 def hash_subtrees(root: Element) -> list[Element]:
-    """Give every element the hash of its tag, text and subtrees; return those that could be template."""
+    """Give every element the hash of its tag, text and subtrees; return those that could be template.
+
+    ``around`` of these tells what they stand in: the page or, within an article, the
+    article's longest text outside of them, which copies of the article share.
+    """
     elements = _walk(root)
     for element in reversed(elements):
         state = xxhash.xxh3_64(element.tag)
@@ -160,15 +186,36 @@ def hash_subtrees(root: Element) -> list[Element]:
             if isinstance(part, Element):
                 state.update(part.hash.to_bytes(8, "little"))
                 element.holds_article |= part.holds_article
+                element.size += 0 if part.dropped else part.size
             else:
-                state.update(" ".join(part.split()))
+                text = " ".join(part.split())
+                state.update(text)
+                element.size += len(text)
         element.hash = state.intdigest()
         element.holds_article |= element.tag in ("article", "main", "h1", "body")
-    inside: set[int] = set()
+    article_of: dict[int, Element] = {}  # the innermost article around an element
+    for element in elements:
+        article = element if element.tag in ("article", "main") else article_of.get(id(element))
+        if article:
+            article_of.update((id(p), article) for p in element.parts if isinstance(p, Element))
+    found, texts = [], {}
     for element in elements:
-        if element.tag in ("article", "main") or id(element) in inside:
-            inside |= {id(p) for p in element.parts if isinstance(p, Element)}
-    return [e for e in elements if e.tag in _TEMPLATE_TAGS and not e.holds_article and id(e) not in inside]
+        if element.tag not in _TEMPLATE_TAGS or element.holds_article:
+            continue
+        article = article_of.get(id(element))
+        element.around = root.hash
+        if article:
+            if 2 * element.size > article.size:
+                continue
+            if id(article) not in texts:
+                texts[id(article)] = _texts_of(article)
+            pieces, spans = texts[id(article)]
+            if id(element) not in spans:  # within a part that is dropped anyway
+                continue
+            start, end = spans[id(element)]
+            element.around = xxhash.xxh3_64_intdigest(next((t for _, k, t in pieces if not start <= k < end), ""))
+        found.append(element)
+    return found
 
 
 def main_text(page: str, templates: frozenset[int] = frozenset()) -> str:
@@ -206,21 +253,22 @@ def main_text(page: str, templates: frozenset[int] = frozenset()) -> str:
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes = [
-            sorted({e.hash - (1 << 63) for e in hash_subtrees(parse(page.as_py() or ""))}) for page in batch.column("html")
-        ]
-        yield pa.RecordBatch.from_pydict({"host": batch.column("host"), "hashes": pa.array(hashes, pa.list_(pa.int64()))})
+        pages = [{e.hash - (1 << 63): e.around - (1 << 63) for e in hash_subtrees(parse(p.as_py() or ""))} for p in batch.column("html")]
+        yield pa.RecordBatch.from_pydict(
+            {
+                "host": batch.column("host"), "page": batch.column("page"),
+                "hashes": pa.array([list(p) for p in pages], pa.list_(pa.int64())),
+                "around": pa.array([list(p.values()) for p in pages], pa.list_(pa.int64())),
+            }
+        )
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known: dict[str | None, frozenset[int]] = {}
     for batch in batches:
-        texts = []
-        for host, page, hashes in zip(batch.column("host"), batch.column("html"), batch.column("hashes")):
-            name = host.as_py()
-            if name not in known:
-                known = {name: frozenset(h + (1 << 63) for h in hashes.as_py() or ())}  # pages of a host come together or rarely
-            texts.append(main_text(page.as_py() or "", known[name]))
+        texts = [
+            main_text(page.as_py() or "", frozenset(h + (1 << 63) for h in hashes.as_py() or ()))
+            for page, hashes in zip(batch.column("html"), batch.column("hashes"))
+        ]
         yield pa.RecordBatch.from_pydict(
             {"page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string())}
         )
@@ -232,17 +280,19 @@ def host_of(url: str):
 
 
 def site_templates(pages: DataFrame, least_pages: int = TEMPLATE_PAGES, share: float = TEMPLATE_SHARE) -> DataFrame:
-    """``host, hashes``: subtrees on at least ``least_pages`` and a ``share`` of the host's pages."""
+    """``host, page, hashes``: the subtrees of each page (by the hash of its HTML) that are template of its host."""
     found = pages.select(host_of("url").alias("host"), F.col("html").cast("string").alias("html")).where("host IS NOT NULL")
-    found = found.mapInArrow(_subtrees, "host string, hashes array<bigint>")
-    # -1 - 2^63 can't be a hash here, so null stands for the page itself.
-    counts = found.select("host", F.explode(F.concat(F.array(F.lit(None).cast("bigint")), "hashes")).alias("hash"))
-    counts = cut_lineage(counts.groupBy("host", "hash").count().where(f"hash IS NULL OR count >= {least_pages}"))
-    totals = counts.where("hash IS NULL").select("host", F.col("count").alias("pages"))
-    return (
-        counts.where("hash IS NOT NULL").join(totals, "host").where(F.col("count") >= F.col("pages") * share)
-        .groupBy("host").agg(F.collect_list("hash").alias("hashes"))
+    found = found.withColumn("page", F.xxhash64("html")).mapInArrow(
+        _subtrees, "host string, page bigint, hashes array<bigint>, around array<bigint>"
     )
+    found = cut_lineage(found)
+    each = found.select("host", "page", F.explode(F.arrays_zip("hashes", "around")).alias("e")).select("host", "page", "e.hashes", "e.around")
+    each = each.withColumnRenamed("hashes", "hash")
+    counts = each.select("host", "hash", "around").distinct().groupBy("host", "hash").count().where(F.col("count") >= least_pages)
+    totals = found.groupBy("host").agg(F.count("*").alias("pages"))
+    counts = counts.join(totals, "host").where(F.col("count") >= F.col("pages") * share)
+    known = each.join(bounded(counts.select("host", "hash")), ["host", "hash"], "left_semi")
+    return known.groupBy("host", "page").agg(F.collect_set("hash").alias("hashes"))
 
 
 def extract_text(pages: DataFrame, least_pages: int = TEMPLATE_PAGES, share: float = TEMPLATE_SHARE) -> DataFrame:
@@ -253,11 +303,11 @@ def extract_text(pages: DataFrame, least_pages: int = TEMPLATE_PAGES, share: flo
     gives an empty text. Pages without a host have no site template. Repeated rows
     are separate pages.
     """
-    templates = cut_lineage(site_templates(pages, least_pages, share))
+    templates = site_templates(pages, least_pages, share)
     rows = pages.select(
         F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"),
         F.col("html").cast("string").alias("html"), host_of("url").alias("host"),
-    )
-    return rows.join(templates, "host", "left").select("page_id", "url", "html", "host", "hashes").mapInArrow(
+    ).withColumn("page", F.xxhash64("html"))
+    return rows.join(bounded(templates), ["host", "page"], "left").select("page_id", "url", "html", "hashes").mapInArrow(
         _extract, "page_id bigint, url string, text string"
     )

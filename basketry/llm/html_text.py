@@ -23,10 +23,8 @@ from pyspark.sql import functions as F
 from basketry.llm.selection import bounded
 from basketry.session import cut_lineage
 
-#: A subtree is template if at least so many of its host's pages have it ...
+#: A subtree is template if at least so many of its host's pages have it, however large the host.
 TEMPLATE_PAGES = 10
-#: ... and at least this share of them. The share also bounds how many templates a host can have.
-TEMPLATE_SHARE = 0.1
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(?P<data>.*?)(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -279,7 +277,7 @@ def host_of(url: str):
     return F.nullif(F.lower(F.regexp_extract(F.col(url), r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
-def site_templates(pages: DataFrame, least_pages: int = TEMPLATE_PAGES, share: float = TEMPLATE_SHARE) -> DataFrame:
+def site_templates(pages: DataFrame, least_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """``host, page, hashes``: the subtrees of each page (by the hash of its HTML) that are template of its host."""
     found = pages.select(host_of("url").alias("host"), F.col("html").cast("string").alias("html")).where("host IS NOT NULL")
     found = found.withColumn("page", F.xxhash64("html")).mapInArrow(
@@ -289,13 +287,11 @@ def site_templates(pages: DataFrame, least_pages: int = TEMPLATE_PAGES, share: f
     each = found.select("host", "page", F.explode(F.arrays_zip("hashes", "around")).alias("e")).select("host", "page", "e.hashes", "e.around")
     each = each.withColumnRenamed("hashes", "hash")
     counts = each.select("host", "hash", "around").distinct().groupBy("host", "hash").count().where(F.col("count") >= least_pages)
-    totals = found.groupBy("host").agg(F.count("*").alias("pages"))
-    counts = counts.join(totals, "host").where(F.col("count") >= F.col("pages") * share)
     known = each.join(bounded(counts.select("host", "hash")), ["host", "hash"], "left_semi")
     return known.groupBy("host", "page").agg(F.collect_set("hash").alias("hashes"))
 
 
-def extract_text(pages: DataFrame, least_pages: int = TEMPLATE_PAGES, share: float = TEMPLATE_SHARE) -> DataFrame:
+def extract_text(pages: DataFrame, least_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """The main text of every page: ``page_id, url, text``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. Each
@@ -303,7 +299,7 @@ def extract_text(pages: DataFrame, least_pages: int = TEMPLATE_PAGES, share: flo
     gives an empty text. Pages without a host have no site template. Repeated rows
     are separate pages.
     """
-    templates = site_templates(pages, least_pages, share)
+    templates = site_templates(pages, least_pages)
     rows = pages.select(
         F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"),
         F.col("html").cast("string").alias("html"), host_of("url").alias("host"),

@@ -5,8 +5,8 @@ overlapping passages long enough to hold any item whole, and each passage is a
 query for all items that reach a set share of their own best score. As in
 block-max WAND, each term's greatest weight, first over all items and then within
 a block of items, bounds what a passage can score, so nearly all passages and
-blocks are left before any item is scored. A hit counts only if word triples of
-both the item's question and its answer occur in the passage.
+blocks are left before any item is scored. A hit counts only if both the item's
+question and its answer occur in the passage, word by word in order, with few edits.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 #: Share of an item's best possible score that a passage must reach.
 SCORE_SHARE = 0.6
-#: Share of the question's and of the answer's word triples that must occur in the passage.
+#: Share of the question's and of the answer's words that must be left unedited in the passage.
 OVERLAP = 0.75
 #: Items in one index; more items take more passes over the documents.
 INDEX_ITEMS = 20_000
@@ -39,8 +39,28 @@ def item_words(text: bytes | None) -> list[bytes]:
     return text.translate(_FOLD).split() if text else []
 
 
-def _triples(words: list[bytes]) -> set[tuple[bytes, ...]]:
-    return set(zip(words, words[1:], words[2:])) if len(words) > 2 else {tuple(words)} if words else set()
+def _share_found(part: list[bytes], passage: list[bytes]) -> float:
+    """One less the fewest word edits that turn ``part`` into some run of the passage's words, as a share of ``part``.
+
+    Myers' bit-parallel search: bit k tells how the edits of the first k + 1 words differ from those of the first k.
+    """
+    if not part or b" " + b" ".join(part) + b" " in b" " + b" ".join(passage) + b" ":
+        return 1.0
+    places: dict[bytes, int] = {}
+    for k, word in enumerate(part):
+        places[word] = places.get(word, 0) | 1 << k
+    every, last = (1 << len(part)) - 1, 1 << len(part) - 1
+    more, less, edits = every, 0, len(part)
+    fewest = edits
+    for word in passage:
+        same = places.get(word, 0)
+        across = (((same & more) + more) ^ more) | same
+        up, down = less | ~(across | more) & every, more & across
+        edits += bool(up & last) - bool(down & last)
+        fewest = min(fewest, edits)
+        up, down, kept = up << 1 & every, down << 1 & every, same | less
+        more, less = down | ~(kept | up) & every, up & kept
+    return 1 - fewest / len(part)
 
 
 def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -67,7 +87,7 @@ class ItemIndex:
                 split.append((item, ask, reply))
         split.sort(key=lambda x: len(x[1]) + len(x[2]))  # blocks of similar length bound tightly
         self.ids = [x[0] for x in split]
-        self.parts = [(_triples(ask), _triples(reply)) for _, ask, reply in split]
+        self.parts = [(ask, reply) for _, ask, reply in split]
         counts = [Counter(ask + reply) for _, ask, reply in split]
         sizes = [sum(c.values()) for c in counts]
         self.longest = max(sizes, default=1)
@@ -142,8 +162,8 @@ class ItemIndex:
         docs = [item_words(t) for t in texts]
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
         for doc, first, item, score in self.search(docs, share):
-            passage = _triples(docs[doc][max(0, first) : first + 2 * self.longest])
-            ask, reply = (len(part & passage) / len(part) if part else 1.0 for part in self.parts[item])
+            passage = docs[doc][max(0, first) : first + 2 * self.longest]
+            ask, reply = (_share_found(part, passage) for part in self.parts[item])
             if min(ask, reply) >= overlap:
                 best[doc, item] = max(best.get((doc, item), (0.0, 0.0, 0.0)), (score, ask, reply))
         return [(doc, self.ids[item], *values) for (doc, item), values in sorted(best.items())]

@@ -28,13 +28,13 @@ SYMBOLS = "#*$%&|<>"
 #: A language and source with fewer documents is judged by its language, or else by all documents.
 LEAST_DOCUMENTS = 200
 STEPS = 4
-#: Greatest accepted squared distance. Normal data exceed it once in a hundred million documents; text is less regular.
-CUTOFF = 45.0
-#: Median of the chi-squared distribution with four degrees of freedom.
-MEDIAN = 3.3567
+#: Greatest accepted squared distance: 99.9 % of the chi-squared distribution with four degrees of freedom.
+CUTOFF = 18.467
+#: Covariance of four-dimensional normal data over that of its half nearest to the centre.
+HALF_SCALE = 2.11
 
 #: The transformed statistics, each with a spread that is always tolerated.
-STATISTICS = {"word_length": 0.08, "symbols": 0.04, "capitals": 0.06, "repeats": 0.08}
+STATISTICS = {"word_length": 0.08, "symbols": 0.01, "capitals": 0.02, "repeats": 0.08}
 _LEVELS = 3
 
 
@@ -106,8 +106,8 @@ def _squared_distance(values: list[Column], at: str = "") -> Column:
     return sum((p * p for p in parts[1:]), parts[0] * parts[0])
 
 
-def _centres(rows: DataFrame) -> DataFrame:
-    """Per ``level, a, b``: number of rows, means and the covariance's Cholesky factor."""
+def _centres(rows: DataFrame, scale: float = 1.0) -> DataFrame:
+    """Per ``level, a, b``: number of rows, means and the Cholesky factor of ``scale`` times the covariance."""
     names = list(STATISTICS)
     cells = [(i, j) for i in range(len(names)) for j in range(i + 1)]
     out = rows.groupBy("level", "a", "b").agg(
@@ -116,7 +116,7 @@ def _centres(rows: DataFrame) -> DataFrame:
         *[F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i, j in cells],
     )
     for i, j in cells:  # row by row; each step needs the factors before it
-        value = F.col(f"c_{i}_{j}") + (F.lit(STATISTICS[names[i]] ** 2) if i == j else F.lit(0.0))
+        value = F.col(f"c_{i}_{j}") * scale + (F.lit(STATISTICS[names[i]] ** 2) if i == j else F.lit(0.0))
         for k in range(j):
             value = value - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
         out = out.withColumn(f"l_{i}_{j}", F.sqrt(F.greatest(value, F.lit(1e-9))) if i == j else value / F.col(f"l_{j}_{j}"))
@@ -148,7 +148,7 @@ def _same_group(left: str, right: str) -> Column:
 
 
 def ordinary_ranges(measured: DataFrame) -> DataFrame:
-    """Per language and source the centre, Cholesky factor and median distance that apply to its documents.
+    """Per language and source the centre and Cholesky factor that apply to its documents.
 
     ``measured`` has ``lang, source`` and ``_m``. Documents that fail the fixed limits take no part.
     """
@@ -160,13 +160,10 @@ def ordinary_ranges(measured: DataFrame) -> DataFrame:
         near = rows.alias("r").join(centres.alias("c"), _same_group("r", "c")).select("r.*", distance.alias("distance"))
         medians = cut_lineage(_medians(near))
         half = near.alias("r").join(medians.alias("c"), _same_group("r", "c")).where("distance <= median").select("r.*")
-        centres = cut_lineage(_centres(half))
-    near = rows.alias("r").join(centres.alias("c"), _same_group("r", "c")).select("r.*", distance.alias("distance"))
-    medians = _medians(near)
+        centres = cut_lineage(_centres(half, HALF_SCALE))
     sizes = rows.groupBy("level", "a", "b").agg(F.count("*").alias("size"))
     fitted = (
-        centres.alias("r").join(medians.alias("c"), _same_group("r", "c")).select("r.*", "median").alias("r")
-        .join(sizes.alias("c"), _same_group("r", "c")).select("r.*", "size")
+        centres.alias("r").join(sizes.alias("c"), _same_group("r", "c")).select("r.*", "size")
     )
     fitted = cut_lineage(fitted)
     # The finest level with enough documents; the last one always applies.
@@ -188,9 +185,7 @@ def judge(measured: DataFrame, ranges: DataFrame) -> DataFrame:
     names = [c for c in ranges.columns if c not in ("_lang", "_source")]
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
     joined = measured.join(ranges.select("_lang", "_source", F.struct(*names).alias("_range")), same, "left")
-    # Scaled so that the median among ordinary documents is that of normal data, where it would be greater.
-    scale = F.least(F.lit(1.0), F.lit(MEDIAN) / F.col("_range.median"))
-    distance = _squared_distance(list(_statistics().values()), "_range.") * scale
+    distance = _squared_distance(list(_statistics().values()), "_range.")
     out = joined.withColumn("_failed", base_failed()).withColumn("_distance", F.when(~F.col("_failed"), distance))
     kept = ~F.col("_failed") & F.coalesce(F.col("_distance") <= CUTOFF, F.lit(True))
     return out.withColumn("_kept", kept).drop("_lang", "_source", "_range")

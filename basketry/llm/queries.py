@@ -1,7 +1,7 @@
 """Each operator over a whole sample folder, with digests of what it returns.
 
 Every function takes the session and a folder with ``documents.parquet``,
-``pages.parquet`` and ``benchmark.parquet``.
+``pages.parquet``, ``benchmark.parquet`` and ``labels.parquet``.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.decontamination import find_leaks
+from basketry.llm.fill_in_middle import fill_in_middle, restore_text
+from basketry.llm.filter_audit import audit_filters
 from basketry.llm.html_text import extract_text
 from basketry.llm.language_id import identify_languages, train_language_model
 from basketry.llm.line_dedup import line_verdicts
@@ -89,3 +91,17 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's main text and its length."""
     return extract_text(spark.read.parquet(f"{data_dir}/pages.parquet")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes at each step of every order, per language."""
+    return audit_filters(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def rearranged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle form, with digests of the output and of the text restored from it."""
+    restored = restore_text(F.col("output"), F.col("form"))
+    return fill_in_middle(_documents(spark, data_dir)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )

@@ -59,3 +59,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str = "table") -> DataFrame:
+    """``df`` written as Parquet to the shared checkpoint folder and read back.
+
+    Unlike a checkpoint, the result has the size of its files rather than one estimated
+    from the joins before it, so a later join broadcasts it only if it really is small.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

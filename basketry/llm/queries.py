@@ -14,6 +14,7 @@ from basketry.llm.fill_in_middle import fill_in_middle, restore_text
 from basketry.llm.filter_audit import audit_filters
 from basketry.llm.html_text import extract_text
 from basketry.llm.language_id import identify_languages, train_language_model
+from basketry.llm.license_scan import find_licenses
 from basketry.llm.line_dedup import line_verdicts
 from basketry.llm.ngram_join import ngram_components
 from basketry.llm.packing import pack_documents
@@ -105,3 +106,10 @@ def rearranged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
     )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license labels and where its license phrases stand."""
+    found = find_licenses(_documents(spark, data_dir))
+    joined = [F.array_join(c, ",").alias(name) for c, name in (("phrase_labels", "base_labels"), ("labels", "labels"))]
+    return found.select("doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word", *joined, "score", "spans")

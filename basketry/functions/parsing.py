@@ -30,8 +30,8 @@ WHITESPACE = (
 # YYYY-MM-DD, optionally followed by a space or 'T' and HH:MM:SS with an optional fraction.
 _TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?$"
 
-# Optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+# Optional sign, digits, optional point and digits, optional exponent.
+NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
 
 
 def _col(c: Column | str) -> Column:

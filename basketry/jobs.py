@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.parsing import blank_missing, normalize_label, parse_decimal, parse_timestamp
-from basketry.operators import analytics, approx, publish, quality, reports
-from basketry.operators.cleaning import DEFAULT_ORDER_STATUS, DISCOUNT, MONEY, QUANTITY
+from basketry.operators import analytics, approx, attribution, baskets, publish, quality, refund_triangle, reports, repurchase
+from basketry.operators.cleaning import CANCELLED, DEFAULT_ORDER_STATUS, DISCOUNT, MONEY, QUANTITY, clean_ad_touches
 from basketry.operators.dedupe import keep_first
 from basketry.plans import batch, sql_models
 from basketry.plans.warehouse import Warehouse
-from basketry.session import output_root
+from basketry.session import output_root, stored
 from basketry.sources.raw import SEQ, RawSource, load_raw_tables, raw_row_counts, read_raw_table
 from basketry.sources.sinks import read_table, write_json_records, write_table
 
@@ -262,6 +262,31 @@ def channel_cohort_retention_job(spark: SparkSession, raw_dir: str) -> DataFrame
     return reports.channel_cohort_retention(wh.table("fact_order_lines"), wh.table("clean_customers"))
 
 
+def multi_touch_attribution_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Order revenue shared among the ad touches that led to it, against their cost."""
+    wh = Warehouse(spark, raw_dir)
+    return attribution.multi_touch_attribution(stored(wh.order_revenue, "order-revenue"), clean_ad_touches(wh.raw("ad_touches")))
+
+
+def products_bought_together_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ten products most often in the same basket as each product."""
+    wh = Warehouse(spark, raw_dir)
+    found = baskets.baskets(wh.raw("order_items"), wh.clean_orders)
+    return baskets.products_bought_together(stored(found.select("products"), "baskets"))
+
+
+def second_purchase_curve_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Chance of a second order by days since the first."""
+    orders = Warehouse(spark, raw_dir).clean_orders.where(F.col("status") != CANCELLED)
+    return repurchase.second_purchase_curve(orders.select("customer_id", "order_date"))
+
+
+def refund_development_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Refunds by months since the order month, and the revenue they leave."""
+    wh = Warehouse(spark, raw_dir)
+    return refund_triangle.refund_development(wh.clean_orders, wh.clean_refunds)
+
+
 # ---- data quality -------------------------------------------------------------------
 
 
@@ -316,6 +341,17 @@ def learned_revenue_forecast_job(spark: SparkSession, raw_dir: str) -> DataFrame
     return learned_revenue_forecast(Warehouse(spark, raw_dir).table("daily_revenue"))
 
 
+def product_recommendations_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ten products for each customer that they have not bought yet, learned from all baskets."""
+    from basketry.models.recommendations import recommend
+
+    wh = Warehouse(spark, raw_dir)
+    live = stored(wh.clean_orders.where(F.col("status") != CANCELLED).select("order_id", "customer_id", "order_date", "product_id", "status"), "orders")
+    found = stored(baskets.baskets(wh.raw("order_items"), live), "baskets")
+    bought = live.select("customer_id", "product_id").union(found.select("customer_id", F.explode("products")))
+    return recommend(stored(bought.where("customer_id IS NOT NULL AND product_id IS NOT NULL").distinct(), "purchases"), found)
+
+
 # ---- streaming and incremental ------------------------------------------------------
 
 

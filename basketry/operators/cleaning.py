@@ -168,6 +168,20 @@ def clean_marketing_spend(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_ad_touches(raw: DataFrame) -> DataFrame:
+    """First row per touch id; parsed time and cost, normalised channel. Campaigns and customer ids stay as exported."""
+    first = stripped_texts(keep_first(raw, ["touch_id"]), ["touch_time", "cost"])
+    return first.select(
+        F.col("touch_id").cast("bigint").alias("touch_id"),
+        "customer_id",
+        parse_timestamp("touch_time", stripped=True).alias("touch_time"),
+        normalize_label("channel", DEFAULT_CHANNEL, "lower").alias("channel"),
+        "campaign",
+        _money("cost", "ad_touches.cost").alias("cost"),
+        *_internal(first),
+    )
+
+
 # Key of each raw table (the spend bookings have none) and the typing of its first copies.
 KEYS = {
     "customers": "customer_id",

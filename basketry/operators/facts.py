@@ -39,6 +39,20 @@ def order_values(df: DataFrame) -> DataFrame:
     )
 
 
+def order_revenue(orders: DataFrame, refunds: DataFrame) -> DataFrame:
+    """The fact's orders with their revenue alone, for results that need no product.
+
+    ``order_id, customer_id, order_date, order_month, gross_revenue, refund_amount,
+    net_revenue``; rows and values are those of ``fact_order_lines``.
+    """
+    live = order_values(orders.filter(F.col("status") != F.lit(CANCELLED)))
+    refund = F.coalesce(F.col("refund_amount"), F.lit(0))
+    return live.join(refund_totals(refunds), "order_id", "left").select(
+        "order_id", "customer_id", "order_date", month_label("order_date").alias("order_month"), "gross_revenue",
+        refund.cast(REFUND_AMOUNT).alias("refund_amount"), (F.col("gross_revenue") - refund).cast(REVENUE).alias("net_revenue"),
+    )
+
+
 def fact_order_lines(orders: DataFrame, products: DataFrame, refunds: DataFrame) -> DataFrame:
     """One row per clean, non-cancelled order with product, refunds, revenue, cost and profit.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketry.functions.parsing import NUMBER_PATTERN, parse_decimal, parse_timestamp, strip_ws
 from basketry.operators.cleaning import MONEY, QUANTITY
 from basketry.operators.dedupe import copy_numbers
-from basketry.sources.raw import DEFAULT_TABLE_NAMES, REQUIRED_COLUMNS
+from basketry.sources.raw import DEFAULT_TABLE_NAMES, REQUIRED_COLUMNS, TABLES
 
 # Columns holding dates, and columns holding money or quantities, per raw table.
 DATE_COLUMNS = {
@@ -91,7 +91,7 @@ def data_quality_report(raw: dict[str, DataFrame], clean_customers: DataFrame, c
     customers and products are checked against the clean customer and product
     ids (exact text); payment and refund orders against the raw order ids.
     """
-    parts = [_table_checks(name, raw[name]) for name in REQUIRED_COLUMNS]
+    parts = [_table_checks(name, raw[name]) for name in TABLES]
     parts += [
         _unknown(raw["orders"], "customer_id", clean_customers, "customer_id", "orders"),
         _unknown(raw["orders"], "product_id", clean_products, "product_id", "orders"),

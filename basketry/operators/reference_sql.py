@@ -18,7 +18,7 @@ _WS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 _TS_RE = r"\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?"
-_NUM_RE = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
+_NUM_RE = r"[+-]?\d+(\.\d+)?([eE][+-]?\d+)?"
 
 
 def _tok(x: str) -> str:
@@ -110,6 +110,27 @@ _CTES: dict[str, str] = {
         SELECT {_ts('spend_date')} AS spend_date, {_label('channel', 'unknown', 'lower')} AS channel,
                {_tok('campaign')} AS campaign, {_num(_tok('spend'), 14, 4)} AS spend
         FROM shop_marketing_spend""",
+    "c_touches": f"""
+        SELECT {_tok('customer_id')} AS customer_id, {_ts(_tok('touch_time'))} AS touch_time,
+               {_label('channel', 'unknown', 'lower')} AS channel, {_tok('campaign')} AS campaign,
+               {_num(_tok('cost'), 14, 4)} AS cost, touch_id
+        FROM (SELECT *, row_number() OVER () AS seq FROM shop_ad_touches)
+        QUALIFY row_number() OVER (PARTITION BY touch_id ORDER BY seq) = 1""",
+    "basket_lines": f"""
+        SELECT DISTINCT i.order_id, {_tok('i.product_id')} AS product_id
+        FROM shop_order_items i JOIN c_orders o ON i.order_id = o.order_id
+        WHERE o.status <> 'cancelled' AND {_tok('i.product_id')} IS NOT NULL""",
+    "basket_sizes": "SELECT product_id, count(*) AS n FROM basket_lines GROUP BY 1",
+    "order_ranks": """
+        SELECT customer_id, order_date, row_number() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS k
+        FROM c_orders WHERE status <> 'cancelled' AND customer_id IS NOT NULL AND order_date IS NOT NULL""",
+    "first_gaps": """
+        SELECT CAST(floor(epoch(COALESCE(b.order_date, (SELECT max(order_date) FROM order_ranks)) - a.order_date) / 86400) AS INTEGER) AS days,
+               b.order_date IS NOT NULL AS returned
+        FROM order_ranks a LEFT JOIN order_ranks b ON a.customer_id = b.customer_id AND b.k = 2 WHERE a.k = 1""",
+    "gap_days": """
+        SELECT days, sum(count(*)) OVER (ORDER BY days DESC) AS at_risk, count(*) FILTER (returned) AS second_orders
+        FROM first_gaps GROUP BY days""",
     "refund_totals": """
         SELECT order_id, sum(amount) AS refund_amount FROM c_refunds WHERE order_id IS NOT NULL GROUP BY order_id""",
     "fact_base": """
@@ -132,6 +153,16 @@ _CTES: dict[str, str] = {
                COALESCE(strftime(date_trunc('week', order_date), '%Y-%m-%d') || '/' ||
                         strftime(date_trunc('week', order_date) + INTERVAL 6 DAY, '%Y-%m-%d'), 'NaT') AS order_week
         FROM fact_base""",
+    "ad_leads": """
+        SELECT t.touch_id, t.channel, t.campaign, f.order_id, f.order_month, f.net_revenue
+        FROM c_touches t JOIN fact f ON t.customer_id = f.customer_id AND f.order_date >= t.touch_time
+        WHERE f.order_date <= t.touch_time + INTERVAL 720 HOUR
+        QUALIFY row_number() OVER (PARTITION BY t.touch_id ORDER BY f.order_date, f.order_id) = 1""",
+    "refund_ages": """
+        SELECT f.order_month, 1 AS n, r.amount, CAST(greatest(0, COALESCE(
+                   year(r.refund_date) * 12 + month(r.refund_date) - year(f.order_date) * 12 - month(f.order_date), 0)) AS INTEGER) AS months_after
+        FROM fact f JOIN c_refunds r ON f.order_id = r.order_id WHERE f.order_date IS NOT NULL
+        UNION ALL SELECT DISTINCT order_month, 0, 0, 0 FROM fact WHERE order_date IS NOT NULL""",
     "daily": f"""
         SELECT CAST(order_date AS DATE) AS date, CAST(sum(net_revenue) AS DECIMAL(38,11)) AS revenue,
                CAST(COALESCE(sum(gross_profit), 0) AS DECIMAL(38,11)) AS gross_profit,
@@ -241,6 +272,13 @@ _DEPENDS: dict[str, tuple[str, ...]] = {
     "refund_totals": ("c_refunds",),
     "fact_base": ("c_orders", "c_products", "refund_totals"),
     "fact": ("fact_base",),
+    "ad_leads": ("c_touches", "fact"),
+    "refund_ages": ("c_refunds", "fact"),
+    "basket_lines": ("c_orders",),
+    "basket_sizes": ("basket_lines",),
+    "order_ranks": ("c_orders",),
+    "first_gaps": ("order_ranks",),
+    "gap_days": ("first_gaps",),
     "daily": ("fact",),
     "daily_mart": ("daily",),
     "ltv_totals": ("fact",),
@@ -582,6 +620,39 @@ REFERENCE_SQL: dict[str, str] = {
         "fact", "channel_cohorts"),
     "data_quality_report": _statement(_data_quality(), "r_orders", "r_customers", "r_products", "r_payments",
                                       "r_refunds", "c_customers", "c_products"),
+    "multi_touch_attribution": _statement(
+        f"""SELECT month, channel, campaign, sum(revenue), CAST(sum(touches) AS BIGINT), CAST(sum(cost) AS DECIMAL(38,4)),
+                   {_ratio('sum(revenue)', 'sum(cost)')}
+            FROM (SELECT order_month AS month, channel, campaign,
+                         CAST(net_revenue AS DOUBLE) / count(*) OVER (PARTITION BY order_id) AS revenue, 0 AS touches, 0 AS cost
+                  FROM ad_leads
+                  UNION ALL
+                  SELECT order_month, 'none', NULL, CAST(net_revenue AS DOUBLE), 0, 0
+                  FROM fact WHERE order_id NOT IN (SELECT order_id FROM ad_leads)
+                  UNION ALL
+                  SELECT {_month('touch_time')}, channel, campaign, 0, 1, cost FROM c_touches)
+            GROUP BY 1, 2, 3""", "fact", "ad_leads"),
+    "products_bought_together": _statement(
+        """SELECT p.*, p.baskets / CAST(a.n AS DOUBLE) AS confidence,
+                  p.baskets * CAST((SELECT count(DISTINCT order_id) FROM basket_lines) AS DOUBLE) / (a.n * b.n) AS lift
+           FROM (SELECT x.product_id, CAST(row_number() OVER (PARTITION BY x.product_id ORDER BY count(*) DESC, y.product_id) AS INTEGER) AS rank,
+                        y.product_id AS other_product_id, count(*) AS baskets
+                 FROM basket_lines x JOIN basket_lines y ON x.order_id = y.order_id AND x.product_id <> y.product_id
+                 GROUP BY x.product_id, y.product_id QUALIFY rank <= 10) p
+           JOIN basket_sizes a ON p.product_id = a.product_id JOIN basket_sizes b ON p.other_product_id = b.product_id""",
+        "basket_lines", "basket_sizes"),
+    "second_purchase_curve": _statement(
+        """SELECT days, at_risk, second_orders, second_orders / CAST(at_risk AS DOUBLE),
+                  (SELECT 1 - product(1 - e.second_orders / CAST(e.at_risk AS DOUBLE)) FROM gap_days e WHERE e.days <= d.days)
+           FROM gap_days d WHERE second_orders > 0""", "gap_days"),
+    "refund_development": _statement(
+        f"""SELECT order_month, months_after, CAST(refunds AS BIGINT), refund_amount, so_far,
+                   CAST(gross - so_far AS DECIMAL(38,11)), {_ratio('so_far', 'gross')}
+            FROM (SELECT c.*, g.gross, CAST(sum(refund_amount) OVER (PARTITION BY c.order_month ORDER BY months_after) AS DECIMAL(38,4)) AS so_far
+                  FROM (SELECT order_month, months_after, sum(n) AS refunds, CAST(sum(amount) AS DECIMAL(38,4)) AS refund_amount
+                        FROM refund_ages GROUP BY 1, 2) c
+                  JOIN (SELECT order_month, sum(gross_revenue) AS gross FROM fact GROUP BY 1) g USING (order_month))""",
+        "fact", "refund_ages"),
     "quarantine_rejected_orders": _statement(
         f"""SELECT order_id, copy_number,
                    CASE WHEN copy_number > 1 THEN 'duplicate' WHEN NOT q > 0 THEN 'bad_quantity'

@@ -150,6 +150,10 @@ class Warehouse:
             self.table("clean_orders"), self._store("clean_products"), self.table("clean_refunds")
         )
 
+    @cached_property
+    def order_revenue(self) -> DataFrame:
+        return facts.order_revenue(self.table("clean_orders"), self.table("clean_refunds"))
+
     @cached_property
     def daily_revenue(self) -> DataFrame:
         return marts.daily_revenue(self.table("fact_order_lines"))

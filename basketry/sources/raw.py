@@ -1,4 +1,4 @@
-"""Reading the six raw shop exports.
+"""Reading the raw shop exports: six tables that every full run needs, and two more that single analyses read.
 
 Columns bind by name, never by position, and extra columns pass through. Text
 cells equal to a missing token become null. Every row carries ``_seq``, its
@@ -31,8 +31,13 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     ),
     "refunds": ("refund_id", "order_id", "refund_date", "amount", "reason"),
     "marketing_spend": ("spend_date", "channel", "campaign", "spend"),
+    "order_items": ("item_id", "order_id", "product_id", "quantity", "unit_price"),
+    "ad_touches": ("touch_id", "customer_id", "touch_time", "channel", "campaign", "cost"),
 }
 
+# The tables of a full run.
+TABLES: tuple[str, ...] = ("orders", "customers", "products", "payments", "refunds", "marketing_spend")
+
 # Logical table name -> stored table name inside a raw folder.
 DEFAULT_TABLE_NAMES: dict[str, str] = {
     "orders": "shop_orders",
@@ -41,10 +46,10 @@ DEFAULT_TABLE_NAMES: dict[str, str] = {
     "payments": "shop_payments",
     "refunds": "shop_refunds",
     "marketing_spend": "shop_marketing_spend",
+    "order_items": "shop_order_items",
+    "ad_touches": "shop_ad_touches",
 }
 
-TABLES: tuple[str, ...] = tuple(REQUIRED_COLUMNS)
-
 SEQ = "_seq"
 
 
@@ -106,7 +111,7 @@ def read_raw_table(
     if isinstance(source, str):
         source = RawSource(source)
     if table not in REQUIRED_COLUMNS:
-        raise ValueError(f"unknown raw table {table!r}; expected one of {', '.join(TABLES)}")
+        raise ValueError(f"unknown raw table {table!r}; expected one of {', '.join(REQUIRED_COLUMNS)}")
     path = source.path(table)
     tokens = source.missing_tokens if missing_tokens is None else tuple(missing_tokens)
     try:

@@ -9,7 +9,6 @@ sets the softmax temperature and the score below which a prediction is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +25,6 @@ GRAMS = (1, 2, 3, 4)
 ACCEPTED_ACCURACY = 0.99
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters other than letters become spaces.
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -132,7 +130,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
         for batch in batches:
             names, scores = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)
             texts = batch.column("text")
-            some = [k for k in range(batch.num_rows) if model and _LETTER.search(texts[k].as_py() or "")]
+            some = [k for k in range(batch.num_rows) if model and any(map(str.isalpha, texts[k].as_py() or ""))]
             for first in range(0, len(some), 500):
                 part = some[first : first + 500]
                 found = model.scores(np.stack([gram_shares(texts[k].as_py()) for k in part]))

@@ -24,5 +24,7 @@ def bounded(keys: DataFrame) -> DataFrame:
 
 def pick(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """``docs`` with (``left_semi``) or without (``left_anti``) those named by ``keys``: ``doc_id, text_hash``."""
-    keys = bounded(keys.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash")).distinct())
-    return docs.join(keys, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (text_hash() == F.col("_text_hash")), how)
+    # Longer than any column of the documents, so that no name can mean two columns.
+    free = "_" * max(map(len, docs.columns))
+    keys = bounded(keys.select(F.col("doc_id").alias(f"{free}id"), F.col("text_hash").alias(f"{free}hash")).distinct())
+    return docs.join(keys, F.col("doc_id").eqNullSafe(F.col(f"{free}id")) & (text_hash() == F.col(f"{free}hash")), how)

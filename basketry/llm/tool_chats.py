@@ -99,6 +99,17 @@ def schema_error(value: object, schema: dict, at: str = "$") -> str | None:
     return None
 
 
+def _tool_error(value: object, schema: str | None) -> str | None:
+    """``schema_error`` for a schema as text; one that can't be applied is an error of its own."""
+    try:
+        rules = json.loads(schema) if schema else True
+        if isinstance(rules, bool):
+            return None if rules else "$: no arguments are allowed"
+        return schema_error(value, rules)
+    except (ValueError, TypeError, AttributeError, re.error, RecursionError):
+        return "schema: not valid"
+
+
 def _read_arguments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Adds canonical arguments, what is wrong with them, and the calls that they cite."""
     for batch in batches:
@@ -108,10 +119,11 @@ def _read_arguments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             try:
                 value = json.loads(arguments or "{}")
                 text = canonical_json(value)
+                text.encode()  # half of a surrogate pair, such as a cut emoji, is no text
             except (ValueError, RecursionError):
-                value, error = None, "$: not JSON"
+                value, text, error = None, None, "$: not JSON"
             if not error:
-                error = schema_error(value, json.loads(schema)) if schema else None if known else "unknown tool"
+                error = _tool_error(value, schema) if known or schema else "unknown tool"
             texts.append(text)
             errors.append(error)
             cited.append(cited_results(value))

@@ -70,3 +70,21 @@ def stored(df: DataFrame, name: str = "table") -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class TemporaryTables:
+    """Tables of one computation in the shared checkpoint folder, deleted together once nothing reads them."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.folder = scratch_path(spark, "temporary")
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written under a ``name`` of its own and read back; see ``stored``."""
+        path = f"{self.folder}/{name}"
+        df.write.option("compression", "zstd").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def delete(self) -> None:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)

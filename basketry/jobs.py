@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.parsing import blank_missing, normalize_label, parse_decimal, parse_timestamp
-from basketry.operators import analytics, approx, attribution, baskets, publish, quality, refund_triangle, reports, repurchase
+from basketry.operators import analytics, approx, attribution, backtest, baskets, capture_latency, payback, publish, quality
+from basketry.operators import refund_triangle, reports, repurchase
 from basketry.operators.cleaning import CANCELLED, DEFAULT_ORDER_STATUS, DISCOUNT, MONEY, QUANTITY, clean_ad_touches
 from basketry.operators.dedupe import keep_first
+from basketry.operators.marts import customer_ltv
 from basketry.plans import batch, sql_models
 from basketry.plans.warehouse import Warehouse
 from basketry.session import output_root, stored
@@ -287,6 +289,25 @@ def refund_development_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return refund_triangle.refund_development(wh.clean_orders, wh.clean_refunds)
 
 
+def forecast_backtest_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Errors of the daily revenue forecast per number of days ahead, replayed from every past day."""
+    return backtest.forecast_backtest(stored(Warehouse(spark, raw_dir).table("daily_revenue"), "daily-revenue"))
+
+
+def channel_payback_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Months until new customers' profit pays back the spend, per signup month and channel."""
+    wh = Warehouse(spark, raw_dir)
+    return payback.channel_payback(
+        wh.table("fact_order_lines"), stored(wh.table("clean_customers"), "customers"), wh.table("clean_marketing_spend")
+    )
+
+
+def payment_capture_latency_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Hours from order to first captured payment, per order month and payment method."""
+    wh = Warehouse(spark, raw_dir)
+    return capture_latency.payment_capture_latency(wh.table("clean_orders"), wh.table("clean_payments"))
+
+
 # ---- data quality -------------------------------------------------------------------
 
 
@@ -322,7 +343,8 @@ def churn_propensity_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     from basketry.models.churn import churn_propensity
 
     wh = Warehouse(spark, raw_dir)
-    scored = churn_propensity(wh.table("fact_order_lines"), wh.table("clean_customers"))
+    orders = stored(wh.table("fact_order_lines").select("customer_id", "order_date", "gross_revenue"), "order-measures")
+    scored = churn_propensity(orders, wh.table("clean_customers"))
     return _written(spark, scored, "churn_propensity")
 
 
@@ -331,14 +353,16 @@ def predicted_ltv_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     from basketry.models.lifetime_value import predicted_ltv
 
     wh = Warehouse(spark, raw_dir)
-    return predicted_ltv(wh.table("fact_order_lines"), wh.table("customer_ltv"))
+    columns = ("customer_id", "order_date", "gross_revenue", "refund_amount", "net_revenue", "gross_profit")
+    orders = stored(wh.table("fact_order_lines").select(*columns), "order-measures")
+    return predicted_ltv(orders, customer_ltv(orders, wh.table("clean_customers")))
 
 
 def learned_revenue_forecast_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Daily revenue forecast from a trend and seasonality regression."""
     from basketry.models.forecast import learned_revenue_forecast
 
-    return learned_revenue_forecast(Warehouse(spark, raw_dir).table("daily_revenue"))
+    return learned_revenue_forecast(stored(Warehouse(spark, raw_dir).table("daily_revenue"), "daily-revenue"))
 
 
 def product_recommendations_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -427,6 +451,13 @@ def full_batch_run_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return batch.full_batch_run(spark, raw_dir, output_root(spark, "full_batch_run"))
 
 
+def csv_batch_run_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Export the raw tables as CSV, run everything from those files; rows and revenue per result."""
+    root = output_root(spark, "csv_batch_run")
+    batch.export_raw_csv(spark, raw_dir, f"{root}/exports")
+    return batch.csv_batch_run(spark, f"{root}/exports", f"{root}/results")
+
+
 def export_json_records_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The customer lifetime value mart as JSON records, written as JSON-lines files."""
     path = f"{output_root(spark, 'export_json_records')}/customer_ltv"

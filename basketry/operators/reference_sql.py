@@ -198,6 +198,11 @@ _CTES: dict[str, str] = {
                year(signup_date) * 12 + month(signup_date) AS cohort_index,
                strftime(signup_date, '%Y-%m') AS cohort_month
         FROM c_customers WHERE signup_date IS NOT NULL""",
+    "cohort_profit": """
+        SELECT c.cohort_month, c.channel, sum(f.gross_profit) AS profit,
+               CAST(year(f.order_date) * 12 + month(f.order_date) - c.cohort_index AS INTEGER) AS period
+        FROM channel_cohorts c JOIN fact f ON f.customer_id = c.customer_id
+        WHERE year(f.order_date) * 12 + month(f.order_date) >= c.cohort_index GROUP BY ALL""",
     "cohort_sizes": """
         SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM cohorts GROUP BY 1""",
     "cohort_activity": """
@@ -286,6 +291,7 @@ _DEPENDS: dict[str, tuple[str, ...]] = {
     "cohorts": ("c_customers",),
     "cohort_sizes": ("cohorts",),
     "channel_cohorts": ("c_customers",),
+    "cohort_profit": ("fact", "channel_cohorts"),
     "cohort_activity": ("fact", "cohorts"),
     "cohort_mart": ("cohort_activity", "cohort_sizes"),
     "product_mart": ("fact",),
@@ -653,6 +659,23 @@ REFERENCE_SQL: dict[str, str] = {
                         FROM refund_ages GROUP BY 1, 2) c
                   JOIN (SELECT order_month, sum(gross_revenue) AS gross FROM fact GROUP BY 1) g USING (order_month))""",
         "fact", "refund_ages"),
+    "forecast_backtest": _statement(
+        f"""SELECT CAST(h AS INTEGER), count(*), avg(f - a), avg(abs(f - a)), {_ratio('sum(abs(f - a))', 'sum(abs(a))')}
+            FROM (SELECT h, b.forecast AS f, CAST(d.revenue AS DOUBLE) AS a
+                  FROM (SELECT date, avg(CAST(revenue AS DOUBLE)) OVER (ORDER BY date ROWS 13 PRECEDING) AS forecast FROM daily) b
+                  CROSS JOIN range(1, 15) r(h) JOIN daily d ON d.date = b.date + CAST(h AS INTEGER))
+            GROUP BY h""", "daily"),
+    "channel_payback": _statement(
+        """SELECT k.cohort_month, k.channel, k.new_customers, CAST(COALESCE(s.spend, 0) AS DECIMAL(38,4)),
+                  CAST(COALESCE((SELECT sum(p.profit) FROM cohort_profit p
+                                 WHERE p.cohort_month = k.cohort_month AND p.channel = k.channel), 0) AS DECIMAL(38,11)),
+                  (SELECT min(q.period) FROM cohort_profit q
+                   WHERE q.cohort_month = k.cohort_month AND q.channel = k.channel AND s.spend > 0
+                     AND s.spend <= (SELECT sum(e.profit) FROM cohort_profit e
+                                     WHERE e.cohort_month = q.cohort_month AND e.channel = q.channel AND e.period <= q.period))
+           FROM (SELECT cohort_month, channel, count(DISTINCT customer_id) AS new_customers FROM channel_cohorts GROUP BY 1, 2) k
+           LEFT JOIN roi_spend s ON s.month = k.cohort_month AND s.channel = k.channel""",
+        "channel_cohorts", "cohort_profit", "roi_spend"),
     "quarantine_rejected_orders": _statement(
         f"""SELECT order_id, copy_number,
                    CASE WHEN copy_number > 1 THEN 'duplicate' WHEN NOT q > 0 THEN 'bad_quantity'

@@ -10,15 +10,17 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from basketry.operators.facts import REVENUE
 from basketry.plans.warehouse import ANALYTIC_RESULTS, CLEAN_RESULTS, MART_RESULTS, Warehouse
-from basketry.sources.raw import TABLES
-from basketry.sources.sinks import read_json_records, write_json_records
+from basketry.sources.raw import SEQ, TABLES, RawSource, read_raw_table
+from basketry.sources.sinks import read_json_records, read_table, write_csv, write_json_records
 
 MANIFEST_SCHEMA = StructType(
     [StructField("result", StringType(), False), StructField("row_count", LongType(), False)]
@@ -30,6 +32,8 @@ def _manifest(spark: SparkSession, counts: Iterable[tuple[str, int]]) -> DataFra
 
 
 def _write_all(wh: Warehouse, names: Iterable[str], out_dir: str) -> list[tuple[str, int]]:
+    names = list(names)
+    wh.share(names, written=names)
     counts = []
     for name in names:
         written = wh.materialize(name, f"{out_dir.rstrip('/')}/{name}")
@@ -64,6 +68,44 @@ def full_batch_run(spark: SparkSession, raw_dir: str, out_dir: str, **options) -
     return _manifest(spark, counts)
 
 
+# Marts exported as CSV, with the columns that order their rows and whether they ascend.
+SORTED_EXPORTS = {
+    "daily_revenue": {"date": True},
+    "cohort_retention": {"cohort_month": True, "period_number": True},
+    "product_profitability": {"gross_profit": False, "product_id": True},
+    "marketing_roi": {"month": True, "channel": True},
+}
+
+
+def export_raw_csv(spark: SparkSession, raw_dir: str, csv_dir: str) -> None:
+    """Write the six raw tables as ``orders.csv``, ``customers.csv`` and so on, rows in input order, text unchanged."""
+    source = RawSource(raw_dir, missing_tokens=())
+    for table in TABLES:
+        write_csv(read_raw_table(spark, source, table), f"{csv_dir}/{table}.csv", {SEQ: True})
+
+
+def csv_batch_run(spark: SparkSession, csv_dir: str, out_dir: str, **options) -> DataFrame:
+    """The full batch run over a folder of CSV exports; four marts also go out as sorted CSV.
+
+    The folder holds ``orders.csv``, ``customers.csv``, ``products.csv``, ``payments.csv``,
+    ``refunds.csv`` and ``marketing_spend.csv``, each a file or a folder of files. Results
+    are below ``out_dir`` as in :func:`full_batch_run`, the sorted marts below its
+    ``exports``. Returns rows and total ``revenue`` per result; null without such a column.
+    """
+    names = {table: f"{table}.csv" for table in TABLES}
+    out_dir = out_dir.rstrip("/")
+    manifest = full_batch_run(spark, csv_dir, out_dir, fmt="csv", table_names=names, **options)
+    totals = []
+    for (name,) in manifest.select("result").collect():
+        written = read_table(spark, f"{out_dir}/{name}")
+        revenue = F.sum("revenue") if "revenue" in written.columns else F.lit(None)
+        totals.append(written.agg(F.count("*").alias("row_count"), revenue.cast(REVENUE).alias("revenue")).select(
+            F.lit(name).alias("result"), "row_count", "revenue"))
+    for name, order in SORTED_EXPORTS.items():
+        write_csv(read_table(spark, f"{out_dir}/{name}"), f"{out_dir}/exports/{name}.csv", order)
+    return reduce(DataFrame.unionByName, totals)
+
+
 SNAPSHOT_RESULTS = (
     "kpi_summary", "monthly_growth", "recommendations", "business_findings", "revenue_forecast",
     "daily_revenue", "customer_ltv", "cohort_retention", "product_profitability", "marketing_roi",
@@ -85,6 +127,7 @@ def api_results_snapshot(spark: SparkSession, raw_dir: str, root: str, **options
     wh = Warehouse(spark, raw_dir, **options)
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
     base = f"{root.rstrip('/')}/{_SNAPSHOTS}/{run_id}"
+    wh.share(SNAPSHOT_RESULTS)
     counts = []
     for name in SNAPSHOT_RESULTS:
         result = wh.result(name)

@@ -14,6 +14,8 @@ size, one row per active customer and period), ``analytics_channel_revenue_and_s
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from dataclasses import replace
 from pathlib import Path
 
@@ -55,24 +57,35 @@ def customer_cohorts(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def register_views(wh: Warehouse) -> None:
-    """Register the raw tables and the intermediates the SQL models read."""
-    # As stored: the models see 'NA' and 'N/A' as text, not as missing cells.
-    stored = replace(wh.source, missing_tokens=())
-    for table in TABLES:
-        publish(read_raw_table(wh.spark, stored, table)).createOrReplaceTempView(view_name("raw", table))
-    publish(wh.table("fact_order_lines")).createOrReplaceTempView(view_name("analytics", "fact_order_lines"))
-    customer_cohorts(wh.table("fact_order_lines"), wh.table("clean_customers")).createOrReplaceTempView(
-        view_name("analytics", "customer_cohorts")
-    )
-    wh.table("channel_revenue_and_spend").createOrReplaceTempView(
-        view_name("analytics", "channel_revenue_and_spend")
-    )
+def _as_stored(table: str) -> Callable[[Warehouse], DataFrame]:
+    # The models see 'NA' and 'N/A' as text, not as missing cells.
+    return lambda wh: read_raw_table(wh.spark, replace(wh.source, missing_tokens=()), table)
+
+
+# View name -> the rows behind it.
+VIEWS: dict[str, Callable[[Warehouse], DataFrame]] = {view_name("raw", t): _as_stored(t) for t in TABLES} | {
+    view_name("analytics", "fact_order_lines"): lambda wh: wh.table("fact_order_lines"),
+    view_name("analytics", "customer_cohorts"): lambda wh: customer_cohorts(
+        wh.table("fact_order_lines"), wh.table("clean_customers")),
+    view_name("analytics", "channel_revenue_and_spend"): lambda wh: wh.table("channel_revenue_and_spend"),
+    view_name("analytics", "customer_rfm_scores"): lambda wh: wh.table("rfm_segments"),
+}
+
 
+def register_view(wh: Warehouse, name: str) -> None:
+    publish(VIEWS[name](wh)).createOrReplaceTempView(name)
 
-def register_rfm_scores(wh: Warehouse) -> None:
-    """The scored-customers intermediate needs the ranking jobs, so it is registered on demand."""
-    publish(wh.table("rfm_segments")).createOrReplaceTempView(view_name("analytics", "customer_rfm_scores"))
+
+def register_reads(wh: Warehouse, model: str) -> None:
+    """Register the views that a model's SQL names, other models included, and no more."""
+    names = set(re.findall(r"\w+", model_sql(model)))
+    for view in VIEWS:
+        if view in names:
+            register_view(wh, view)
+    for other, (namespace, _) in MODELS.items():
+        if view_name(namespace, other) in names:
+            register_reads(wh, other)
+            run_model(wh.spark, other)
 
 
 def run_model(spark: SparkSession, model: str) -> DataFrame:
@@ -85,20 +98,16 @@ def run_model(spark: SparkSession, model: str) -> DataFrame:
 
 def sql_model(spark: SparkSession, raw_dir: str, model: str, **options) -> DataFrame:
     """Register the views one model needs over ``raw_dir`` and return the model's rows."""
-    wh = Warehouse(spark, raw_dir, **options)
-    register_views(wh)
-    if model == "mart_daily_revenue":
-        run_model(spark, "stg_orders")
-    if model == "mart_rfm_segments":
-        register_rfm_scores(wh)
+    register_reads(Warehouse(spark, raw_dir, **options), model)
     return run_model(spark, model)
 
 
 def sql_models_build(spark: SparkSession, raw_dir: str, **options) -> DataFrame:
     """Register raw, staging and analytics views for all seven models; row count per model."""
     wh = Warehouse(spark, raw_dir, **options)
-    register_views(wh)
-    register_rfm_scores(wh)
+    wh.share(["fact_order_lines", "channel_revenue_and_spend", "rfm_segments"])
+    for view in VIEWS:
+        register_view(wh, view)
     counted = None
     for model in MODELS:
         df = run_model(spark, model)

@@ -11,13 +11,14 @@ whole lineage, and a lost executor costs a re-read rather than a rebuild.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import analytics, cleaning, facts, insights, marts, publish, rfm
-from basketry.session import cut_lineage
+from basketry.session import stored
 from basketry.sources.raw import MISSING_TOKENS, RawSource, read_raw_table
 from basketry.sources.sinks import read_table, write_table
 
@@ -35,8 +36,43 @@ MART_RESULTS = (
     "product_profitability", "marketing_roi", "rfm_segments",
 )
 
-# Tables read by several marts of one run.
-SHARED_TABLES = ("clean_customers", "fact_order_lines", "customer_ltv")
+# The tables that each result is built from, as far as several results may share them.
+READS = {
+    "fact_order_lines": ("clean_orders", "clean_products", "clean_refunds"),
+    "daily_revenue": ("fact_order_lines",),
+    "customer_ltv": ("fact_order_lines", "clean_customers"),
+    "cohort_retention": ("fact_order_lines", "clean_customers"),
+    "product_profitability": ("fact_order_lines",),
+    "channel_revenue_and_spend": ("fact_order_lines", "clean_customers"),
+    "marketing_roi": ("fact_order_lines", "clean_customers"),
+    "rfm_segments": ("customer_ltv",),
+    "rfm_segments_best_high": ("customer_ltv",),
+    "kpi_summary": ("daily_revenue", "customer_ltv", "marketing_roi"),
+    "monthly_growth": ("daily_revenue",),
+    "revenue_forecast": ("daily_revenue",),
+    "latest_month_change": ("monthly_growth",),
+    "channel_roas_ranking": ("marketing_roi",),
+    "revenue_concentration": ("customer_ltv",),
+    "lowest_margin_product": ("product_profitability",),
+    "rfm_segment_summary": ("rfm_segments",),
+    "business_findings": (
+        "latest_month_change", "channel_roas_ranking", "revenue_concentration", "lowest_margin_product", "kpi_summary",
+    ),
+    "recommendations": ("business_findings", "channel_roas_ranking", "lowest_margin_product", "kpi_summary"),
+}
+
+# The columns of the fact that each mart reads.
+_CHANNEL_COLUMNS = ("customer_id", "order_month", "net_revenue", "gross_profit")
+FACT_COLUMNS = {
+    "daily_revenue": ("order_date", "customer_id", "quantity", "refund_amount", "net_revenue", "gross_profit"),
+    "customer_ltv": ("order_date", "customer_id", "refund_amount", "net_revenue", "gross_profit"),
+    "cohort_retention": ("order_date", "customer_id"),
+    "product_profitability": (
+        "product_id", "name", "category", "brand", "quantity", "refund_amount", "net_revenue", "gross_profit",
+    ),
+    "channel_revenue_and_spend": _CHANNEL_COLUMNS,
+    "marketing_roi": _CHANNEL_COLUMNS,
+}
 
 ANALYTIC_RESULTS = (
     "kpi_summary", "monthly_growth", "revenue_forecast", "business_findings", "recommendations",
@@ -61,7 +97,7 @@ class Warehouse:
         self.reference_date = reference_date
         self.forecast_periods = forecast_periods
         self._tables: dict[str, DataFrame] = {}
-        self._uses: dict[str, int] = {}
+        self._narrow_fact: DataFrame | None = None
         self._stored: set[str] = set()
 
     # ---- storage -----------------------------------------------------------------
@@ -89,23 +125,60 @@ class Warehouse:
         the same folder reads the files that are there by then.
         """
         if name not in self._stored:
-            self._tables[name] = cut_lineage(self._tables[name])
+            self._tables[name] = stored(self._plan(name), name)
             self._stored.add(name)
         return self._tables[name]
 
+    def _plan(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = getattr(self, name)
+        return self._tables[name]
+
+    def share(self, names: Iterable[str], written: Iterable[str] = ()) -> None:
+        """Store each table that building ``names`` reads more than once, before its first reader.
+
+        Of the fact, only the columns that its readers need are stored, unless it is
+        itself among ``names``. Tables in ``written`` are left out: the run writes them
+        anyway, and later steps read what it wrote.
+        """
+        readers: dict[str, list[str]] = {}
+        order: list[str] = []
+
+        def visit(name: str) -> None:
+            if name in order:
+                return
+            if name not in self._tables:
+                for read in READS.get(name, ()):
+                    visit(read)
+                    readers.setdefault(read, []).append(name)
+            order.append(name)
+
+        asked = Counter(names)
+        for name in asked:
+            visit(name)
+        for name in order:
+            if len(readers.get(name, ())) + asked[name] < 2 or name in self._stored or name in written:
+                continue
+            if name == "fact_order_lines" and name not in asked:
+                columns = dict.fromkeys(c for reader in readers[name] for c in FACT_COLUMNS[reader])
+                self._narrow_fact = stored(self._plan(name).select(*columns), "order-measures")
+            else:
+                self._store(name)
+
+    def _fact_for(self, mart: str) -> DataFrame:
+        """The columns of the fact that a mart reads, from the shared copy if it has them."""
+        columns = FACT_COLUMNS[mart]
+        if self._narrow_fact is not None and set(columns) <= set(self._narrow_fact.columns):
+            return self._narrow_fact.select(*columns)
+        return self.table("fact_order_lines").select(*columns)
+
     def table(self, name: str) -> DataFrame:
         """Any table of the run by result name, internal columns included.
 
-        A shared table (the fact and customer values) is stored when a second
-        consumer asks for it, so that a job with several marts doesn't rebuild it
-        for each.
+        What several of the tables behind it read is stored first; see :meth:`share`.
         """
-        if name not in self._tables:
-            self._tables[name] = getattr(self, name)
-        self._uses[name] = self._uses.get(name, 0) + 1
-        if name in SHARED_TABLES and self._uses[name] == 2:
-            self._store(name)
-        return self._tables[name]
+        self.share([name])
+        return self._plan(name)
 
     def result(self, name: str) -> DataFrame:
         """A table as published: internal columns dropped."""
@@ -145,7 +218,6 @@ class Warehouse:
     @cached_property
     def fact_order_lines(self) -> DataFrame:
         # Adaptive execution can split a popular product's orders only if the products come straight from storage.
-        self.table("clean_products")
         return facts.fact_order_lines(
             self.table("clean_orders"), self._store("clean_products"), self.table("clean_refunds")
         )
@@ -156,30 +228,30 @@ class Warehouse:
 
     @cached_property
     def daily_revenue(self) -> DataFrame:
-        return marts.daily_revenue(self.table("fact_order_lines"))
+        return marts.daily_revenue(self._fact_for("daily_revenue"))
 
     @cached_property
     def customer_ltv(self) -> DataFrame:
-        return marts.customer_ltv(self.table("fact_order_lines"), self.table("clean_customers"))
+        return marts.customer_ltv(self._fact_for("customer_ltv"), self.table("clean_customers"))
 
     @cached_property
     def cohort_retention(self) -> DataFrame:
-        return marts.cohort_retention(self.table("fact_order_lines"), self.table("clean_customers"))
+        return marts.cohort_retention(self._fact_for("cohort_retention"), self.table("clean_customers"))
 
     @cached_property
     def product_profitability(self) -> DataFrame:
-        return marts.product_profitability(self.table("fact_order_lines"))
+        return marts.product_profitability(self._fact_for("product_profitability"))
 
     @cached_property
     def channel_revenue_and_spend(self) -> DataFrame:
         return marts.channel_revenue_and_spend(
-            self.table("fact_order_lines"), self.table("clean_customers"), self.table("clean_marketing_spend")
+            self._fact_for("channel_revenue_and_spend"), self.table("clean_customers"), self.table("clean_marketing_spend")
         )
 
     @cached_property
     def marketing_roi(self) -> DataFrame:
         return marts.marketing_roi(
-            self.table("fact_order_lines"), self.table("clean_customers"), self.table("clean_marketing_spend")
+            self._fact_for("marketing_roi"), self.table("clean_customers"), self.table("clean_marketing_spend")
         )
 
     @cached_property

@@ -106,7 +106,9 @@ def read_raw_table(
 
     ``missing_tokens=()`` keeps text exactly as stored. Raises
     :class:`MissingInputError` naming the table and path, or the table and
-    columns, when the input or a required column is absent.
+    columns, when the input or a required column is absent. Quoted CSV cells may
+    hold line breaks, so one task reads a whole CSV file: keep large exports in
+    several files.
     """
     if isinstance(source, str):
         source = RawSource(source)
@@ -121,7 +123,7 @@ def read_raw_table(
             df = (
                 spark.read.option("header", True)
                 .option("escape", '"')
-                .option("multiLine", False)
+                .option("multiLine", True)
                 .option("inferSchema", False)
                 .csv(path)
             )

@@ -1,7 +1,9 @@
-"""Writing results: Parquet tables and JSON-record folders."""
+"""Writing results: Parquet tables, JSON-record folders and sorted CSV exports."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,21 @@ JSON_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# CSV with every cell quoted and its text unchanged; nulls become empty cells.
+CSV_OPTIONS = {
+    "header": "true",
+    "quoteAll": "true",
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
+}
+
+# Rows of one CSV file. One task reads a whole file.
+ROWS_PER_FILE = 1_000_000
+
 
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet at ``path``, replacing what a previous run wrote there."""
@@ -41,3 +58,13 @@ def write_json_records(df: DataFrame, path: str) -> None:
 def read_json_records(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a JSON-records folder back with the schema it was written from."""
     return spark.read.schema(schema).options(**JSON_OPTIONS).json(path)
+
+
+def write_csv(df: DataFrame, path: str, order: Mapping[str, bool]) -> None:
+    """Write ``df`` as a new folder of CSV files whose rows are in order, file after file.
+
+    ``order`` maps the sorting columns to whether they ascend. Columns that start with
+    ``_`` can sort the rows, but aren't written.
+    """
+    ordered = df.orderBy(*order, ascending=list(order.values())).select(*[c for c in df.columns if not c.startswith("_")])
+    ordered.write.options(**CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)

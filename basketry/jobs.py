@@ -152,7 +152,7 @@ def quantile_score_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def cohort_matrix_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Cohorts by period matrix of retention rates, empty cells 0."""
-    return analytics.cohort_matrix(Warehouse(spark, raw_dir).table("cohort_retention"))
+    return analytics.cohort_matrix(stored(Warehouse(spark, raw_dir).table("cohort_retention"), "cohort-retention"))
 
 
 def trailing_revenue_average_job(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from basketry.functions.parsing import (
     normalize_label,
     parse_date,
     parse_decimal,
-    parse_decimal_or_null,
     parse_timestamp,
     strip_ws,
 )
@@ -19,7 +18,6 @@ __all__ = [
     "normalize_label",
     "parse_date",
     "parse_decimal",
-    "parse_decimal_or_null",
     "parse_timestamp",
     "strip_ws",
     "month_label",

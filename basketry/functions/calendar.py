@@ -25,12 +25,6 @@ def week_label(ts: Column | str, undated: str | None = UNDATED) -> Column:
     return label if undated is None else F.coalesce(label, F.lit(undated))
 
 
-def month_start(label: Column | str) -> Column:
-    """First day of a ``YYYY-MM`` label as a date (null for ``'NaT'``)."""
-    col = F.col(label) if isinstance(label, str) else label
-    return F.try_to_date(F.concat(col, F.lit("-01")), "yyyy-MM-dd")
-
-
 def month_index(ts: Column | str) -> Column:
     """Months since year 0: ``year * 12 + month``; differences count calendar months."""
     col = F.col(ts) if isinstance(ts, str) else ts

@@ -122,14 +122,6 @@ def parse_decimal(
     )
 
 
-def parse_decimal_or_null(
-    c: Column | str, precision: int, scale: int, label: str = "column", stripped: bool = False
-) -> Column:
-    """Like ``parse_decimal`` but missing or bad text stays null (SQL cast semantics)."""
-    s = _col(c) if stripped else strip_ws(c)
-    return F.when(s.rlike(NUMBER_PATTERN), _checked_decimal(s, precision, scale, label))
-
-
 def normalize_label(c: Column | str, default: str, case: str | None = "lower") -> Column:
     """Fill a missing label with ``default``, fold case, then strip surrounding whitespace.
 

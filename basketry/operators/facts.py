@@ -15,12 +15,6 @@ COGS = DecimalType(38, 7)
 
 PRODUCT_COLUMNS = ("sku", "name", "category", "brand", "unit_cost")
 
-FACT_COLUMNS = (
-    "order_id", "customer_id", "product_id", "order_date", "quantity", "unit_price", "discount_pct",
-    "shipping_country", "status", "sku", "name", "category", "brand", "unit_cost", "refund_amount",
-    "gross_revenue", "cogs", "gross_profit", "net_revenue", "order_month", "order_week",
-)
-
 
 def refund_totals(refunds: DataFrame) -> DataFrame:
     """Total clean refund amount per order id (refunds of null orders dropped)."""

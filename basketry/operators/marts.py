@@ -60,9 +60,6 @@ def daily_revenue(fact: DataFrame) -> DataFrame:
     )
 
 
-LTV_MEASURES = ("revenue", "gross_profit", "orders", "first_order_date", "last_order_date", "refunds", "ltv", "gross_margin")
-
-
 def customer_order_totals(fact: DataFrame) -> DataFrame:
     """Per fact customer id (exact text): revenue, profit, orders, first/last order, refunds."""
     return (

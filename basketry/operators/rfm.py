@@ -21,11 +21,6 @@ from basketry.sources.raw import SEQ
 
 NEVER_ORDERED_DAYS = 999
 
-RFM_COLUMNS = (
-    "customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score",
-    "rfm_score", "segment", "acquisition_channel",
-)
-
 
 def segment_rule(r: Column, f: Column, m: Column, frequency: Column) -> Column:
     """Segment name from the three scores; the first matching rule wins."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,6 +99,7 @@ class Warehouse:
         self._tables: dict[str, DataFrame] = {}
         self._narrow_fact: DataFrame | None = None
         self._stored: set[str] = set()
+        self._shared: set[str] = set()
 
     # ---- storage -----------------------------------------------------------------
 
@@ -134,12 +135,13 @@ class Warehouse:
             self._tables[name] = getattr(self, name)
         return self._tables[name]
 
-    def share(self, names: Iterable[str], written: Iterable[str] = ()) -> None:
+    def share(self, names: Iterable[str], written: Collection[str] = ()) -> None:
         """Store each table that building ``names`` reads more than once, before its first reader.
 
         Of the fact, only the columns that its readers need are stored, unless it is
         itself among ``names``. Tables in ``written`` are left out: the run writes them
-        anyway, and later steps read what it wrote.
+        anyway, and later steps read what it wrote. With such tables, the others are stored
+        only when they are first asked for, and are then built from what is written by then.
         """
         readers: dict[str, list[str]] = {}
         order: list[str] = []
@@ -162,6 +164,8 @@ class Warehouse:
             if name == "fact_order_lines" and name not in asked:
                 columns = dict.fromkeys(c for reader in readers[name] for c in FACT_COLUMNS[reader])
                 self._narrow_fact = stored(self._plan(name).select(*columns), "order-measures")
+            elif written:
+                self._shared.add(name)
             else:
                 self._store(name)
 
@@ -178,7 +182,7 @@ class Warehouse:
         What several of the tables behind it read is stored first; see :meth:`share`.
         """
         self.share([name])
-        return self._plan(name)
+        return self._store(name) if name in self._shared else self._plan(name)
 
     def result(self, name: str) -> DataFrame:
         """A table as published: internal columns dropped."""

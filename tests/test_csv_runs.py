@@ -7,6 +7,7 @@ import glob
 
 import pytest
 
+from basketry.plans import warehouse
 from basketry.plans.batch import csv_batch_run, export_raw_csv, full_batch_run
 from basketry.plans.warehouse import Warehouse
 from basketry.sources.raw import MissingInputError
@@ -64,3 +65,20 @@ def test_shared_orders_are_stored_narrow_and_only_for_several_readers(spark, odd
     assert not any("shop_orders" in path for path in kpi.inputFiles())
     findings = several.table("business_findings")
     assert findings.count() > 0
+
+
+def test_full_run_reads_each_raw_table_only_to_clean_it(spark, odd_raw, tmp_path, monkeypatch):
+    readers = []
+
+    def recorded(write):
+        def call(df, name):
+            if any("/shop_" in path for path in df.inputFiles()):
+                readers.append(name.rsplit("/", 1)[-1])
+            return write(df, name)
+
+        return call
+
+    monkeypatch.setattr(warehouse, "stored", recorded(warehouse.stored))
+    monkeypatch.setattr(warehouse, "write_table", recorded(warehouse.write_table))
+    full_batch_run(spark, odd_raw, str(tmp_path / "out"))
+    assert sorted(readers) == sorted(warehouse.CLEAN_RESULTS)

@@ -16,8 +16,9 @@ DOUBT = 10
 
 
 def partner_scores(sets: DataFrame, partners: int = PARTNERS) -> DataFrame:
-    """``product_id, offers``: the products that its baskets hold most often, each with that chance.
+    """``product_id, own, offers``: a product's number of baskets and the products that most of these hold.
 
+    Each offer has its ``product_id`` and in how many baskets both are ``together``.
     ``sets`` has an array ``products`` per basket, sorted and without repeats; it is read
     twice. The result has one row per product, however popular it is.
     """
@@ -29,10 +30,8 @@ def partner_scores(sets: DataFrame, partners: int = PARTNERS) -> DataFrame:
         "place", F.row_number().over(order)
     ).where(F.col("place") <= partners)
     sizes = sets.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count("*").alias("own"))
-    chance = F.col("together") / (F.col("own") + DOUBT)
-    return top.join(sizes, "product_id").groupBy("product_id").agg(
-        F.collect_list(F.struct(F.col("other").alias("product_id"), chance.alias("score"))).alias("offers")
-    )
+    offers = top.groupBy("product_id").agg(F.collect_list(F.struct(F.col("other").alias("product_id"), "together")).alias("offers"))
+    return offers.join(sizes, "product_id").select("product_id", "own", "offers")
 
 
 def recommend(purchases: DataFrame, sets: DataFrame, count: int = RECOMMENDED) -> DataFrame:
@@ -44,15 +43,25 @@ def recommend(purchases: DataFrame, sets: DataFrame, count: int = RECOMMENDED) -
     products. Best sellers come after these, so customers without such partners get a list
     too. Only someone who has bought all partners and best sellers gets fewer.
     """
-    offers = purchases.join(partner_scores(sets), "product_id").select("customer_id", F.explode("offers").alias("offer"))
     sold = sets.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count("*").alias("n"))
     best = sold.orderBy(F.desc("n"), "product_id").limit(BEST_SELLERS)
     # Below every real chance, and in order of sales.
-    best = best.select("product_id", (F.col("n") / (F.col("n") + 1) * 1e-12).alias("score"))
-    fill = purchases.select("customer_id").distinct().join(F.broadcast(best))
-    candidates = offers.select("customer_id", "offer.*").union(fill.select("customer_id", "product_id", "score"))
-    scored = candidates.groupBy("customer_id", "product_id").agg(F.sum("score").alias("score"))
-    fresh = scored.join(purchases, ["customer_id", "product_id"], "left_anti")
+    fill = F.struct("product_id", (F.col("n") / (F.col("n") + 1) * 1e-12).alias("score"), F.lit(False).alias("bought"))
+    best = best.agg(F.collect_list(fill).alias("best"))
+    # A row per purchase, and one per customer for the best sellers. All of a customer's rows are
+    # brought together once, with the offers still in lists; they are scored and ranked there.
+    customers = purchases.select("customer_id").distinct()
+    named = purchases.where("product_id IS NOT NULL")
+    rows = named.join(partner_scores(sets), "product_id", "left").unionByName(customers, allowMissingColumns=True)
+    rows = rows.repartition("customer_id").join(F.broadcast(best))
+    chances = F.transform("offers", lambda o: F.struct(
+        o["product_id"].alias("product_id"), (o["together"] / (F.col("own") + DOUBT)).alias("score"), F.lit(False).alias("bought")
+    ))
+    bought = F.array(F.struct("product_id", F.lit(0.0).alias("score"), F.lit(True).alias("bought")))
+    entries = F.when(F.col("product_id").isNull(), F.col("best")).otherwise(F.concat(bought, F.coalesce(chances, F.array())))
+    scored = rows.select("customer_id", F.explode(entries).alias("entry")).select("customer_id", "entry.*")
+    scored = scored.groupBy("customer_id", "product_id").agg(F.sum("score").alias("score"), F.max("bought").alias("bought"))
+    fresh = scored.where("NOT bought")
     order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     ranked = fresh.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
     return ranked.select("customer_id", "rank", "product_id", "score")

@@ -164,3 +164,21 @@ def test_recommendations_leave_out_orders_without_basket_lines(spark, data_dir):
     bought = Warehouse(spark, folder).clean_orders.where("status <> 'cancelled'").select("customer_id", "product_id")
     got = jobs.product_recommendations_job(spark, folder)
     assert got.join(bought, ["customer_id", "product_id"]).count() == 0 and got.count() > 0
+
+
+def test_recommendations_move_each_customer_once_and_add_up_chances(spark):
+    sets = [["a", "b"], ["a", "b", "c"], ["b", "c"], ["c", "d"]]
+    bought = [("x", "a"), ("x", "b"), ("y", "d"), ("z", "alone")]
+    found = spark.createDataFrame([(s,) for s in sets], "products array<string>")
+    got = recommend(spark.createDataFrame(bought, "customer_id string, product_id string"), found)
+    own = Counter(p for s in sets for p in s)
+    together = Counter(pair for s in sets for pair in permutations(s, 2))
+    expected = {}
+    for who in "xyz":
+        has = {p for c, p in bought if c == who}
+        score = {p: sum(together[h, p] / (own[h] + 10) for h in has if h in own) for p in own if p not in has}
+        for rank, p in enumerate(sorted(score, key=lambda p: (-score[p], -own[p], p)), 1):
+            expected[who, p] = rank, pytest.approx(score[p], abs=1e-9)
+    assert {(r.customer_id, r.product_id): (r["rank"], r.score) for r in got.collect()} == expected
+    # Offers are scored where the customer's rows are, not dealt again by product.
+    assert "LeftAnti" not in got._jdf.queryExecution().executedPlan().toString()

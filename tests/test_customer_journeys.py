@@ -16,6 +16,7 @@ from basketry.models.recommendations import hit_rate, recommend
 from basketry.operators.attribution import multi_touch_attribution, next_orders
 from basketry.operators.baskets import baskets, products_bought_together
 from basketry.operators.refund_triangle import refund_development
+from basketry.operators.reports import orphan_references
 from basketry.operators.repurchase import second_purchase_curve
 from basketry.plans.warehouse import Warehouse
 
@@ -182,3 +183,16 @@ def test_recommendations_move_each_customer_once_and_add_up_chances(spark):
     assert {(r.customer_id, r.product_id): (r["rank"], r.score) for r in got.collect()} == expected
     # Offers are scored where the customer's rows are, not dealt again by product.
     assert "LeftAnti" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_orphans_are_counted_without_joining_the_tables(spark):
+    def table(columns, *rows):
+        return spark.createDataFrame(list(rows), columns)
+
+    orders = table("order_id bigint, customer_id string, product_id string", (1, "a", "p"), (2, " a", None), (3, " a", "q"))
+    paid = table("order_id bigint", (1,), (7,), (7,), (None,))
+    got = orphan_references(orders, table("customer_id string", ("a",), ("a",), (None,)), table("product_id string", ("p",)), paid, paid)
+    assert sorted(map(tuple, got.collect())) == [
+        ("orders", "customer_id", " a", 2), ("orders", "product_id", "q", 1), ("payments", "order_id", "7", 2), ("refunds", "order_id", "7", 2),
+    ]
+    assert "Join" not in got._jdf.queryExecution().executedPlan().toString()

@@ -13,6 +13,7 @@ read so far.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,6 @@ from basketry.streaming.pipeline import (
     UpsertTable,
     _finish,
     _live_orders,
-    batch_part,
     customer_ltv_table,
     daily_revenue_table,
     refresh_customer_ltv,
@@ -89,16 +89,15 @@ def incremental_batch_refresh(
     daily = daily_revenue_table(spark, root, state, products_so_far)
     ltv = customer_ltv_table(spark, root, state, products_so_far)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = {t: state.ingest(t, batch_part(batch, t), batch_id) for t in TABLES}
-        products = state.table("products", batch_id).persist()
+    def handle(batch: Mapping[str, DataFrame], batch_id: int) -> None:
+        new = {t: state.ingest(t, batch[t], batch_id) for t in TABLES}
+        products = state.table("products", batch_id)
         orders = state.table("orders", batch_id)
         # Orders whose product became known in this batch change cost and profit too.
         product_orders = _live_orders(orders).join(new["products"].select("product_id"), "product_id", "left_semi")
         touched = new["orders"].unionByName(product_orders)
         refresh_daily_revenue(daily, state, products, batch_id, touched, new["refunds"])
         refresh_customer_ltv(ltv, state, products, batch_id, new["customers"], touched, new["refunds"])
-        products.unpersist()
 
     _finish(run_stream(spark, raw_dir, TABLES, root, handle, max_files_per_trigger=max_files_per_trigger))
     wh = StateWarehouse(spark, raw_dir, state, daily, ltv)

@@ -127,3 +127,16 @@ def test_incremental_refresh_equals_a_full_run(spark, tmp_path, landing):
         got = publish(spark.read.parquet(f"{out}/{name}"))
         want = publish(spark.read.parquet(f"{tmp_path / 'full'}/{name}"))
         assert _rows(got) == _rows(want.select(*got.columns)), name
+
+
+def test_a_batch_reads_each_table_from_its_own_new_files(spark, tmp_path):
+    folder, batches = str(tmp_path / "new exports"), []
+
+    def handle(batch, batch_id):
+        batches.append({t: (sorted(os.path.basename(f) for f in rows.inputFiles()), rows.count()) for t, rows in batch.items()})
+
+    for wave in (0, 1):
+        land(folder, wave)
+        pipeline._finish(pipeline.run_stream(spark, folder, ["orders", "refunds"], str(tmp_path / "state"), handle))
+    names = [[f"part-{wave}{i}.parquet" for i in (0, 1)] for wave in (0, 1)]
+    assert batches == [{"orders": (names[0], 4), "refunds": (names[0], 1)}, {"orders": (names[1], 3), "refunds": (names[1], 2)}]

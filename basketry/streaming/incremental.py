@@ -18,7 +18,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.plans.batch import _manifest
+from basketry.plans.batch import _manifest, _write_all
 from basketry.plans.warehouse import ANALYTIC_RESULTS, CLEAN_RESULTS, MART_RESULTS, Warehouse
 from basketry.sources.raw import TABLES
 from basketry.streaming.pipeline import (
@@ -101,8 +101,4 @@ def incremental_batch_refresh(
 
     _finish(run_stream(spark, raw_dir, TABLES, root, handle, max_files_per_trigger=max_files_per_trigger))
     wh = StateWarehouse(spark, raw_dir, state, daily, ltv)
-    counts = []
-    for name in list(CLEAN_RESULTS) + list(MART_RESULTS) + list(ANALYTIC_RESULTS):
-        written = wh.materialize(name, f"{out_dir.rstrip('/')}/{name}")
-        counts.append((name, written.count()))
-    return _manifest(spark, counts)
+    return _manifest(spark, _write_all(wh, list(CLEAN_RESULTS) + list(MART_RESULTS) + list(ANALYTIC_RESULTS), out_dir))

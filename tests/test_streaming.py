@@ -140,3 +140,11 @@ def test_a_batch_reads_each_table_from_its_own_new_files(spark, tmp_path):
         pipeline._finish(pipeline.run_stream(spark, folder, ["orders", "refunds"], str(tmp_path / "state"), handle))
     names = [[f"part-{wave}{i}.parquet" for i in (0, 1)] for wave in (0, 1)]
     assert batches == [{"orders": (names[0], 4), "refunds": (names[0], 1)}, {"orders": (names[1], 3), "refunds": (names[1], 2)}]
+
+
+def test_a_first_refresh_in_one_batch_equals_a_full_run(spark, tmp_path, landing):
+    incremental_batch_refresh(spark, landing, str(tmp_path / "state"), str(tmp_path / "out"))
+    full = Warehouse(spark, landing)
+    for name in ("daily_revenue", "customer_ltv"):
+        got = spark.read.parquet(str(tmp_path / "out" / name))
+        assert _rows(got) == _rows(full.result(name).select(*got.columns)), name

@@ -74,6 +74,9 @@ FACT_COLUMNS = {
     "marketing_roi": _CHANNEL_COLUMNS,
 }
 
+# Written tables whose rows are ranked later, with ties broken by the internal position column.
+RANKED = ("clean_customers", "customer_ltv")
+
 ANALYTIC_RESULTS = (
     "kpi_summary", "monthly_growth", "revenue_forecast", "business_findings", "recommendations",
 )
@@ -96,6 +99,7 @@ class Warehouse:
         self.source = RawSource(raw_dir, fmt, table_names, tuple(missing_tokens))
         self.reference_date = reference_date
         self.forecast_periods = forecast_periods
+        self._raw: dict[str, DataFrame] = {}
         self._tables: dict[str, DataFrame] = {}
         self._narrow_fact: DataFrame | None = None
         self._stored: set[str] = set()
@@ -106,11 +110,11 @@ class Warehouse:
     def materialize(self, name: str, path: str) -> DataFrame:
         """Write table ``name`` as published to ``path`` and return the written rows.
 
-        Later steps read the written copy too, or, if the table has internal
-        columns that they need, a stored copy with those.
+        Later steps read the written copy too, or, if they need the table's internal
+        columns, a stored copy with those.
         """
         published = publish(self.table(name)).columns
-        if published != self.table(name).columns:
+        if name in RANKED and published != self.table(name).columns:
             self._store(name)
         write_table(self._tables[name].select(*published), path)
         written = read_table(self.spark, path)
@@ -191,7 +195,9 @@ class Warehouse:
     # ---- raw and clean ---------------------------------------------------------
 
     def raw(self, table: str) -> DataFrame:
-        return read_raw_table(self.spark, self.source, table)
+        if table not in self._raw:
+            self._raw[table] = read_raw_table(self.spark, self.source, table)
+        return self._raw[table]
 
     @cached_property
     def clean_customers(self) -> DataFrame:

@@ -27,7 +27,7 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
 }
 
-# Rows of one CSV file. One task reads a whole file.
+# Rows of one CSV file. One task reads a whole file if cells hold line breaks.
 ROWS_PER_FILE = 1_000_000
 
 

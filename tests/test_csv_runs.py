@@ -10,7 +10,7 @@ import pytest
 from basketry.plans import warehouse
 from basketry.plans.batch import csv_batch_run, export_raw_csv, full_batch_run
 from basketry.plans.warehouse import Warehouse
-from basketry.sources.raw import MissingInputError
+from basketry.sources.raw import MissingInputError, RawSource, read_raw_table
 
 ODD_TEXT = 'Mug, "large"\r\nblue\n\n'
 
@@ -82,3 +82,24 @@ def test_full_run_reads_each_raw_table_only_to_clean_it(spark, odd_raw, tmp_path
     monkeypatch.setattr(warehouse, "write_table", recorded(warehouse.write_table))
     full_batch_run(spark, odd_raw, str(tmp_path / "out"))
     assert sorted(readers) == sorted(warehouse.CLEAN_RESULTS)
+
+
+@pytest.mark.parametrize("split", ["16", "128m"])
+def test_a_line_break_after_a_stray_quote_stays_in_its_cell(spark, tmp_path, split):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    (tmp_path / "customers.csv").write_text('customer_id,signup_date,acquisition_channel,country\n5",2024-01-01,"a\nb",6"\n"C2","","e""m,1",DE\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        rows = read_raw_table(spark, RawSource(str(tmp_path), "csv", {"customers": "customers.csv"}), "customers").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [tuple(r)[:4] for r in rows] == [('5"', "2024-01-01", "a\nb", '6"'), ("C2", None, 'e"m,1', "DE")]
+
+
+def test_a_run_writes_orders_once(spark, odd_raw, tmp_path, monkeypatch):
+    written = []
+    store, write = warehouse.stored, warehouse.write_table
+    monkeypatch.setattr(warehouse, "stored", lambda df, name: written.append(name) or store(df, name))
+    monkeypatch.setattr(warehouse, "write_table", lambda df, path: written.append(path.rsplit("/", 1)[-1]) or write(df, path))
+    full_batch_run(spark, odd_raw, str(tmp_path / "out"))
+    assert written.count("clean_orders") == written.count("clean_payments") == 1

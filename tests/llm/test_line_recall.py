@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.llm import line_dedup
 from basketry.llm.line_dedup import line_verdicts, line_words
 from tests.llm.helpers import documents
 
@@ -49,3 +50,44 @@ def test_similar_lines_are_found_at_every_length(spark, sample_lines, chars):
     found = {r.doc_id for r in groups.collect()}
     assert len(similar) > 0.3 * len(chosen)
     assert len(found & similar) >= 0.9 * len(similar)
+
+
+def _notices() -> list[str]:
+    """Made-up notices that share their first sentence; of the rest, only the two of a pair have half in common."""
+    draw = random.Random(8)
+
+    def words(n: int) -> list[str]:
+        return ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(n)]
+
+    opening, lines = words(18), []
+    for _ in range(30):
+        common = words(6)
+        lines += [" ".join(opening + common + words(6)) for _ in range(2)]
+    return lines
+
+
+def _edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_similar_lines_meet_whatever_stands_between_them_under_a_key(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "PART", 7)
+    lines = _notices()
+    table = spark.createDataFrame([(k, line, len(line), len(line.split())) for k, line in enumerate(lines)], "line_key bigint, line string, size int, n_words int")
+    keys = [set() for _ in lines]
+    for r in line_dedup._block_keys(table).collect():
+        keys[r.line_key].add(r.block_key)
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if keys[i] & keys[j] and 4 * _edits(a, b) <= max(len(a), len(b)):
+                group = [group[j] if g == group[i] else g for g in group]
+    assert len(set(group)) < 35
+    found = {r.doc_id: r.group_id for r in line_verdicts(documents(spark, lines)).collect()}
+    first = {}
+    assert [first.setdefault(found[k + 1], k) for k in range(len(lines))] == [group.index(g) for g in group]

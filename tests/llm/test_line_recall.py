@@ -91,3 +91,19 @@ def test_similar_lines_meet_whatever_stands_between_them_under_a_key(spark, monk
     found = {r.doc_id: r.group_id for r in line_verdicts(documents(spark, lines)).collect()}
     first = {}
     assert [first.setdefault(found[k + 1], k) for k in range(len(lines))] == [group.index(g) for g in group]
+
+
+def test_long_lines_with_misspelt_words_are_found(spark, sample_lines):
+    draw = random.Random(11)
+    chosen = draw.sample([" ".join(words) for words in sample_lines if 180 <= len(" ".join(words)) < 400], 300)
+
+    def misspelt(line: str) -> str:
+        """One letter in thirty replaced, made up for the test."""
+        letters = list(line)
+        for k in draw.sample([k for k, c in enumerate(letters) if c != " "], len(letters) // 30):
+            letters[k] = draw.choice("bcdfgklmprstu")
+        return "".join(letters)
+
+    docs = documents(spark, [f"{line}\n{misspelt(line)}" for line in chosen])
+    groups = line_verdicts(docs).groupBy("doc_id").agg(F.count_distinct("group_id").alias("n")).where("n = 1")
+    assert groups.count() >= 0.9 * len(chosen)
